@@ -15,8 +15,9 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from vitrine.functions.stopwords import ENGLISH_STOP_WORDS
@@ -31,7 +32,7 @@ def _fold(text: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def fold_accents(texts: pd.Series) -> pd.Series:
     """Lower-case, NFKD-decompose and drop combining marks."""
     return texts.map(_fold, na_action="ignore")
@@ -42,19 +43,31 @@ def normalize_for_search(col: Column) -> Column:
     return F.when(col.rlike(r"[^\x00-\x7F]"), fold_accents(col)).otherwise(F.lower(col))
 
 
-def tokens(col: Column) -> Column:
-    """Word tokens of two or more characters, stop words removed."""
-    raw = F.regexp_extract_all(normalize_for_search(col), F.lit(TOKEN_PATTERN), 0)
-    stop = list(ENGLISH_STOP_WORDS)
-    return F.filter(F.coalesce(raw, F.array().cast("array<string>")), lambda t: ~t.isin(stop))
-
+def with_terms(df: DataFrame, input_col: str, output_col: str = "terms") -> DataFrame:
+    """Add ``output_col``: unigrams and bigrams of the analysed ``input_col``.
 
-def terms(col: Column) -> Column:
-    """Unigrams and bigrams of the kept tokens, in document order."""
-    kept = tokens(col)
+    Each step is its own column so the optimizer evaluates the text
+    normalisation and tokenisation once per row instead of inlining them into
+    every later reference.
+    """
+    stop = list(ENGLISH_STOP_WORDS)
+    norm, toks = f"_{output_col}_norm", f"_{output_col}_toks"
+    out = df.withColumn(norm, normalize_for_search(F.col(input_col)))
+    out = out.withColumn(
+        toks,
+        F.filter(
+            F.coalesce(
+                F.regexp_extract_all(F.col(norm), F.lit(TOKEN_PATTERN), 0),
+                F.array().cast("array<string>"),
+            ),
+            lambda t: ~t.isin(stop),
+        ),
+    )
+    kept = F.col(toks)
     pairs = F.zip_with(
         kept,
         F.slice(kept, 2, F.greatest(F.size(kept), F.lit(1))),
         lambda a, b: F.concat(a, F.lit(" "), b),
     )
-    return F.concat(kept, F.filter(pairs, lambda p: p.isNotNull()))
+    out = out.withColumn(output_col, F.concat(kept, F.filter(pairs, lambda p: p.isNotNull())))
+    return out.drop(norm, toks)

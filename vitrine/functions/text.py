@@ -77,16 +77,24 @@ def parse_channel(col: Column | str) -> Column:
 def dedup_join(cols: list[Column], sep: str = " | ") -> Column:
     """Join stripped non-empty values, skipping case-insensitive repeats.
 
-    The first spelling of a value wins; null when nothing remains.
+    The first spelling of a value wins; null when nothing remains. Written as
+    one left fold (no nested lambdas) so plans stay cheap to optimise.
     """
     values = F.array(*[clean_text(c) for c in cols])
-    lowered = F.transform(values, lambda v: F.lower(v))
-    kept = F.filter(
+    empty = F.array().cast("array<string>")
+    folded = F.aggregate(
         values,
-        lambda v, i: v.isNotNull()
-        & (F.array_position(lowered, F.lower(v)) == (i + 1)),
+        F.struct(empty.alias("seen"), empty.alias("kept")),
+        lambda acc, v: F.when(
+            v.isNull() | F.array_contains(acc["seen"], F.lower(v)), acc
+        ).otherwise(
+            F.struct(
+                F.array_append(acc["seen"], F.lower(v)).alias("seen"),
+                F.array_append(acc["kept"], v).alias("kept"),
+            )
+        ),
     )
-    return F.nullif(F.array_join(kept, sep), F.lit(""))
+    return F.nullif(F.array_join(folded["kept"], sep), F.lit(""))
 
 
 def _try_double(col: Column) -> Column:

@@ -264,12 +264,19 @@ def supporting_reasons(explained: DataFrame, max_reasons: int = 2) -> DataFrame:
         ),
     ]
     arr = F.array(*[F.when(F.coalesce(c, F.lit(False)), r) for c, r in candidates])
-    arr = F.filter(arr, lambda r: r.isNotNull() & (r["text"] != F.col("text")))
-    arr = F.filter(
+    empty = F.array().cast("array<struct<text:string,tags:array<string>>>")
+    # One left fold keeps the first reason per text and skips the primary text.
+    folded = F.aggregate(
         arr,
-        lambda r, i: F.array_position(F.transform(arr, lambda x: x["text"]), r["text"]) == i + 1,
+        empty,
+        lambda acc, r: F.when(
+            r.isNull()
+            | (r["text"] == F.col("text"))
+            | F.exists(acc, lambda x: x["text"] == r["text"]),
+            acc,
+        ).otherwise(F.array_append(acc, r)),
     )
-    kept = F.slice(arr, 1, max_reasons)
+    kept = F.slice(folded, 1, max_reasons)
     return explained.withColumn("_s", kept).withColumn(
         "supporting", F.transform("_s", lambda r: r["text"])
     ).withColumn(

@@ -12,12 +12,27 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 from vitrine.operators import cleaning, collaborative, embeddings, split
 from vitrine.sources.tables import read_table
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a table reused by several steps of one job.
+
+    Only catalog-, customer- and request-sized tables are kept this way, never
+    the purchase facts; a lost block is recomputed from its lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class Inputs:
     def __init__(self, spark: SparkSession, source_dir: str, validation_days: int = 7):
+        # The cleaning expressions alias many columns of the same inputs, and
+        # constraint inference over them grows combinatorially at plan time.
+        # The jobs state their filters explicitly, so it is switched off.
+        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
         self.spark = spark
         self.source_dir = source_dir
         self.validation_days = validation_days
@@ -27,11 +42,11 @@ class Inputs:
 
     @cached_property
     def products(self) -> DataFrame:
-        return cleaning.clean_products(self.raw("articles"), self.raw("image_files"))
+        return keep(cleaning.clean_products(self.raw("articles"), self.raw("image_files")))
 
     @cached_property
     def users(self) -> DataFrame:
-        return cleaning.clean_users(self.raw("customers"))
+        return keep(cleaning.clean_users(self.raw("customers")))
 
     @cached_property
     def interactions(self) -> DataFrame:
@@ -64,12 +79,12 @@ class Inputs:
 
     @cached_property
     def popular(self) -> DataFrame:
-        return collaborative.popular_products(self.edges, 100)
+        return keep(collaborative.popular_products(self.edges, 100))
 
     @cached_property
     def texts(self) -> DataFrame:
-        return embeddings.embedding_text(self.products)
+        return keep(embeddings.embedding_text(self.products))
 
     @cached_property
     def fused(self) -> DataFrame:
-        return embeddings.fuse_embeddings(self.raw("article_vectors"), self.products)
+        return keep(embeddings.fuse_embeddings(self.raw("article_vectors"), self.products))
