@@ -265,6 +265,17 @@ def _blank(value) -> bool:
     return value is None or (isinstance(value, float) and np.isnan(value)) or not str(value).strip()
 
 
+def _codes(values) -> np.ndarray:
+    """Integer code per non-blank value (stripped), -1 for blank or null."""
+    codes, seen = [], {}
+    for v in values:
+        if _blank(v):
+            codes.append(-1)
+        else:
+            codes.append(seen.setdefault(str(v).strip(), len(seen)))
+    return np.array(codes, dtype=np.int64)
+
+
 def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
     """Greedy diversity for one request's pool (at most a few hundred rows)."""
     pdf = pdf.sort_values("product_id", kind="stable").reset_index(drop=True)
@@ -275,47 +286,47 @@ def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
     tp, gp, mp = float(first["type_penalty"]), float(first["group_penalty"]), float(first["max_penalty"])
     base = pdf["base_score"].to_numpy(dtype=np.float64)
     blended = pdf["blended_score"].to_numpy(dtype=np.float64)
-    types = ["" if _blank(v) else str(v).strip() for v in pdf["product_type_name"]]
-    groups = ["" if _blank(v) else str(v).strip() for v in pdf["product_group_name"]]
-    rank_of_id = np.arange(n)  # rows are sorted by product_id
+    tcode = _codes(pdf["product_type_name"])
+    gcode = _codes(pdf["product_group_name"])
+    tcount = np.zeros(max(tcode.max(initial=-1) + 2, 1), dtype=np.int64)
+    gcount = np.zeros(max(gcode.max(initial=-1) + 2, 1), dtype=np.int64)
+    id_rank = np.arange(n)  # rows are sorted by product_id
     remaining = np.ones(n, dtype=bool)
-    type_counts: dict[str, int] = {}
-    group_counts: dict[str, int] = {}
-    out_idx, out_pen, out_t, out_g = [], [], [], []
-    for pos in range(1, keep + 1):
+    out_idx = np.empty(keep, dtype=np.int64)
+    out_pen = np.zeros(keep)
+    out_t = np.zeros(keep, dtype=np.int32)
+    out_g = np.zeros(keep, dtype=np.int32)
+    greedy_steps = min(top_n, keep)
+    for pos in range(greedy_steps):
         idx = np.nonzero(remaining)[0]
-        if pos <= top_n:
-            t = np.array([type_counts.get(types[i], 0) if types[i] else 0 for i in idx])
-            g = np.array([group_counts.get(groups[i], 0) if groups[i] else 0 for i in idx])
-            pen = np.minimum(t * tp + g * gp, mp)
-        else:
-            t = np.zeros(len(idx), dtype=int)
-            g = np.zeros(len(idx), dtype=int)
-            pen = np.zeros(len(idx))
-        adjusted = base[idx] - pen
-        order = np.lexsort((rank_of_id[idx], -blended[idx], -base[idx], -adjusted))
+        # Blank values carry code -1, which always reads the zero slot at the end.
+        t = np.where(tcode[idx] >= 0, tcount[tcode[idx]], 0)
+        g = np.where(gcode[idx] >= 0, gcount[gcode[idx]], 0)
+        pen = np.minimum(t * tp + g * gp, mp)
+        order = np.lexsort((id_rank[idx], -blended[idx], -base[idx], -(base[idx] - pen)))
         j = order[0]
         chosen = idx[j]
-        out_idx.append(chosen)
-        out_pen.append(float(pen[j]))
-        out_t.append(int(t[j]))
-        out_g.append(int(g[j]))
+        out_idx[pos], out_pen[pos], out_t[pos], out_g[pos] = chosen, pen[j], t[j], g[j]
         remaining[chosen] = False
-        if types[chosen]:
-            type_counts[types[chosen]] = type_counts.get(types[chosen], 0) + 1
-        if groups[chosen]:
-            group_counts[groups[chosen]] = group_counts.get(groups[chosen], 0) + 1
+        if tcode[chosen] >= 0:
+            tcount[tcode[chosen]] += 1
+        if gcode[chosen] >= 0:
+            gcount[gcode[chosen]] += 1
+    if keep > greedy_steps:
+        # Past apply_top_n there is no penalty: the rest is one sort.
+        idx = np.nonzero(remaining)[0]
+        order = np.lexsort((id_rank[idx], -blended[idx], -base[idx]))
+        out_idx[greedy_steps:] = idx[order[: keep - greedy_steps]]
     chosen_rows = pdf.iloc[out_idx]
-    pen_arr = np.array(out_pen, dtype=np.float64)
     return pd.DataFrame(
         {
             "request_id": chosen_rows["request_id"].to_numpy(),
             "product_id": chosen_rows["product_id"].to_numpy(),
-            "position": np.arange(1, len(out_idx) + 1, dtype=np.int32),
-            "final_score": base[out_idx] - pen_arr if out_idx else np.array([]),
-            "diversity_penalty": pen_arr,
-            "type_repeat_count": np.array(out_t, dtype=np.int32),
-            "group_repeat_count": np.array(out_g, dtype=np.int32),
+            "position": np.arange(1, keep + 1, dtype=np.int32),
+            "final_score": base[out_idx] - out_pen,
+            "diversity_penalty": out_pen,
+            "type_repeat_count": out_t,
+            "group_repeat_count": out_g,
         }
     )
 

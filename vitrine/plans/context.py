@@ -12,19 +12,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
-
+from vitrine.session import cut
 from vitrine.operators import cleaning, collaborative, embeddings, split
 from vitrine.sources.tables import read_table
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Persist a table reused by several steps of one job.
+    """Materialise a stage output reused by later steps of one job.
 
-    Only catalog-, customer- and request-sized tables are kept this way, never
-    the purchase facts; a lost block is recomputed from its lineage.
+    Only catalog-, customer- and request-sized tables are cut this way, never
+    the purchase facts (those stay lazy so filters reach the scan).
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return cut(df)
 
 
 class Inputs:
@@ -77,9 +76,16 @@ class Inputs:
     def edges(self) -> DataFrame:
         return collaborative.interaction_matrix(self.train, self.products)
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """Aggregated (user, product) training edges before indexing."""
+        return collaborative.aggregate_interactions(self.train, self.products)
+
     @cached_property
     def popular(self) -> DataFrame:
-        return keep(collaborative.popular_products(self.edges, 100))
+        # With the default thresholds the matrix edges are exactly these pairs,
+        # so popularity skips building the dense indices.
+        return keep(collaborative.popular_products(self.pairs, 100))
 
     @cached_property
     def texts(self) -> DataFrame:

@@ -99,8 +99,9 @@ class FeedInputs(Inputs):
     @cached_property
     def session(self) -> DataFrame:
         ctx = self.full_context.filter("has_session_context")
-        return rq.session_candidates(self.signals.join(ctx.select("request_id"), "request_id", "left_semi"),
-                                     ctx, self.fused)
+        return keep(rq.session_candidates(
+            self.signals.join(ctx.select("request_id"), "request_id", "left_semi"), ctx, self.fused
+        ))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -117,11 +118,11 @@ class FeedInputs(Inputs):
     @cached_property
     def strategies(self) -> DataFrame:
         ctx = self.context.withColumn("reranked_k", F.col("reranked_k_raw"))
-        return resolve_strategy(ctx)
+        return keep(resolve_strategy(ctx))
 
     @cached_property
     def features(self) -> DataFrame:
-        return rerank_features(self.pool, self.full_context, self.strategies)
+        return keep(rerank_features(self.pool, self.full_context, self.strategies))
 
     @cached_property
     def ranked(self) -> DataFrame:
@@ -133,8 +134,10 @@ class FeedInputs(Inputs):
             "request_id", "has_query", "query_text", "has_session_context", "has_recent_views",
             "anchor_product_id",
         )
-        attributed = source_attribution(self.ranked.join(ctx, "request_id"))
-        return supporting_reasons(primary_reason(attributed))
+        # Each explanation stage is kept, so later stages read its columns
+        # instead of re-deriving (and re-optimising) the earlier expressions.
+        attributed = keep(source_attribution(self.ranked.join(ctx, "request_id")))
+        return keep(supporting_reasons(keep(primary_reason(attributed))))
 
 
 def _fi(spark: SparkSession, source_dir: str) -> FeedInputs:

@@ -2,17 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a fresh folder of its own; on a
+    cluster the setting is required, since a machine-local folder would not
+    survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        path = tempfile.mkdtemp(prefix="vitrine-checkpoints-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and truncate its lineage.
+
+    Used at stage boundaries of long jobs: later stages plan against a small
+    leaf instead of re-deriving (and re-optimising) the whole upstream plan,
+    and a lost executor never forces recomputation from the raw inputs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def local_session(cores: int = 8, checkpoint_dir: str | None = None, app: str = "vitrine") -> SparkSession:
