@@ -206,7 +206,11 @@ def cart_state(cart_log: DataFrame, products: DataFrame) -> DataFrame:
     session ids are the latest non-empty ones among sets since the item was
     last created.
     """
-    rows = cart_rows(cart_log)
+    return fold_cart(cart_rows(cart_log), products)
+
+
+def fold_cart(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Cart items from valid, de-duplicated mutations that carry ``actor_key``."""
     removes = rows.filter(F.col("op") == "remove").groupBy("actor_key", "product_id").agg(
         F.max("seq").alias("_removed")
     )
@@ -253,9 +257,8 @@ def cart_totals(cart: DataFrame) -> DataFrame:
     )
 
 
-def session_touches(upserts: DataFrame, events: DataFrame, carts: DataFrame) -> DataFrame:
-    """Every touch of a session: ``session_id, time, kind_order, seq, start, user, end, surface``."""
-    u = strip_strings(upserts).select(
+def upsert_touches(upserts: DataFrame) -> DataFrame:
+    return strip_strings(upserts).select(
         "session_id",
         F.col("received_at").alias("time"),
         F.lit(0).alias("kind_order"),
@@ -264,8 +267,12 @@ def session_touches(upserts: DataFrame, events: DataFrame, carts: DataFrame) ->
         F.col("user_id").alias("user"),
         F.col("session_end").alias("end"),
         F.col("entry_surface").alias("surface"),
-    )
-    e = valid_rows(events, "session_events").select(
+    ).filter(_present("session_id"))
+
+
+def event_touches(events: DataFrame) -> DataFrame:
+    """Valid session events touch their session; replays count too."""
+    return valid_rows(events, "session_events").select(
         "session_id",
         F.col("event_timestamp").alias("time"),
         F.lit(1).alias("kind_order"),
@@ -275,7 +282,11 @@ def session_touches(upserts: DataFrame, events: DataFrame, carts: DataFrame) ->
         F.lit(None).cast("timestamp").alias("end"),
         F.col("source_surface").alias("surface"),
     )
-    c = (
+
+
+def cart_touches(carts: DataFrame) -> DataFrame:
+    """Valid cart sets with a session touch it from the cart surface."""
+    return (
         valid_rows(carts, "cart_events")
         .filter((F.col("op") == "set") & _present("session_id"))
         .select(
@@ -289,26 +300,56 @@ def session_touches(upserts: DataFrame, events: DataFrame, carts: DataFrame) ->
             F.lit("cart").alias("surface"),
         )
     )
-    return u.unionByName(e).unionByName(c).filter(_present("session_id"))
 
 
-def fold_sessions(touches: DataFrame) -> DataFrame:
-    """Least start; last non-empty user, end and surface by (time, kind, seq); touch count."""
+def session_touches(upserts: DataFrame, events: DataFrame, carts: DataFrame) -> DataFrame:
+    """Every touch of a session: ``session_id, time, kind_order, seq, start, user, end, surface``."""
+    return upsert_touches(upserts).unionByName(event_touches(events)).unionByName(cart_touches(carts))
+
+
+def session_partials(touches: DataFrame) -> DataFrame:
+    """Mergeable per-session partial state: least start, newest ordered values, touch count."""
     order = F.struct("time", "kind_order", "seq")
 
     def last_non_empty(col: str) -> Column:
         ok = F.col(col).isNotNull() if col == "end" else _present(col)
-        return F.max(F.when(ok, F.struct(order.alias("_o"), F.col(col).alias("_v"))))["_v"]
+        return F.max(F.when(ok, F.struct(order.alias("_o"), F.col(col).alias("_v"))))
 
     return touches.groupBy("session_id").agg(
-        last_non_empty("user").alias("user_id"),
+        last_non_empty("user").alias("user_s"),
         F.min("start").alias("session_start"),
-        last_non_empty("end").alias("session_end"),
-        last_non_empty("surface").alias("entry_surface"),
+        last_non_empty("end").alias("end_s"),
+        last_non_empty("surface").alias("surface_s"),
         F.count(F.lit(1)).alias("touches"),
     )
 
 
+def merge_session_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("session_id").agg(
+        F.max("user_s").alias("user_s"),
+        F.min("session_start").alias("session_start"),
+        F.max("end_s").alias("end_s"),
+        F.max("surface_s").alias("surface_s"),
+        F.sum("touches").alias("touches"),
+    )
+
+
+def finish_sessions(partials: DataFrame) -> DataFrame:
+    return partials.select(
+        "session_id",
+        F.col("user_s._v").alias("user_id"),
+        "session_start",
+        F.col("end_s._v").alias("session_end"),
+        F.col("surface_s._v").alias("entry_surface"),
+        F.col("touches").cast("bigint").alias("touches"),
+    )
+
+
+def fold_sessions(touches: DataFrame) -> DataFrame:
+    """Least start; last non-empty user, end and surface by (time, kind, seq); touch count."""
+    return finish_sessions(session_partials(touches))
+
+
 def recent_events(stored: DataFrame, limit: int = RECENT_EVENTS_LIMIT) -> DataFrame:
     """Newest ``limit`` stored events per session, by event time then seq."""
     w = Window.partitionBy("session_id").orderBy(

@@ -161,7 +161,12 @@ def table_path(source_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Typed, column-projected scan of one input table in ``source_dir``."""
     schema = SCHEMAS[table]
-    df = spark.read.schema(schema).parquet(table_path(source_dir, table))
+    single = table_path(source_dir, table)
+    if os.path.exists(single):
+        df = spark.read.schema(schema).parquet(single)
+    else:
+        # A table written as several part files ``<table>-<n>.parquet``.
+        df = spark.read.schema(schema).option("pathGlobFilter", f"{table}-*.parquet").parquet(source_dir)
     return df.select(*schema.fieldNames())
 
 
