@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning, split
 from vitrine.plans.context import Inputs
+from vitrine.session import write_text
 from vitrine.sources.tables import REQUIRED_COLUMNS, table_path, write_table
 
 
@@ -105,11 +106,11 @@ def write_split(labelled: DataFrame, cutoff, validation_days: int, output_dir: s
             labelled.filter(F.col("split") == side).drop("split"),
             os.path.join(output_dir, side),
         )
-    os.makedirs(output_dir, exist_ok=True)
-    with open(os.path.join(output_dir, "split.json"), "w") as fh:
-        json.dump(
-            {"validation_start": cutoff.isoformat(), "validation_days": validation_days}, fh
-        )
+    write_text(
+        labelled.sparkSession,
+        os.path.join(output_dir, "split.json"),
+        json.dumps({"validation_start": cutoff.isoformat(), "validation_days": validation_days}),
+    )
 
 
 def split_summary(spark: SparkSession, source_dir: str, validation_days: int = 7) -> DataFrame:

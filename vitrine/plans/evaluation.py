@@ -29,6 +29,7 @@ from vitrine.operators.ranking import (
     resolve_strategy,
 )
 from vitrine.plans.context import Inputs
+from vitrine.session import write_text
 
 
 def _histories(inp: Inputs) -> DataFrame:
@@ -272,13 +273,12 @@ def offline_evaluation(spark: SparkSession, source_dir: str, report_dir: str | N
 def write_reports(report_dir: str, profiles: DataFrame, pool_stats: DataFrame,
                   metrics: DataFrame, comparison: DataFrame) -> None:
     """Summary JSON (profiles and pool statistics), metrics CSV and comparison CSV."""
-    os.makedirs(report_dir, exist_ok=True)
     summary = {
         "profiles": profiles.first().asDict(),
         "candidate_pool": pool_stats.first().asDict(),
     }
-    with open(os.path.join(report_dir, "summary.json"), "w") as fh:
-        json.dump(summary, fh, indent=2, default=str)
+    spark = metrics.sparkSession
+    write_text(spark, os.path.join(report_dir, "summary.json"), json.dumps(summary, indent=2, default=str))
     metrics.orderBy("strategy", "k").coalesce(1).write.mode("overwrite").option(
         "header", True
     ).csv(os.path.join(report_dir, "metrics"))

@@ -162,7 +162,9 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Typed, column-projected scan of one input table in ``source_dir``."""
     schema = SCHEMAS[table]
     single = table_path(source_dir, table)
-    if os.path.exists(single):
+    from vitrine.session import path_exists
+
+    if path_exists(spark, single):
         df = spark.read.schema(schema).parquet(single)
     else:
         # A table written as several part files ``<table>-<n>.parquet``.

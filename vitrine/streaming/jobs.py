@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import events as ev
 from vitrine.operators.cleaning import clean_products
-from vitrine.session import checkpoint_root
+from vitrine.session import checkpoint_root, list_names, path_exists
 from vitrine.sources.tables import SCHEMAS, read_table
 
 
@@ -35,7 +35,7 @@ class Changelog:
         self.root = root
 
     def _all(self) -> DataFrame | None:
-        if not os.path.isdir(self.root) or not any(n.startswith("batch=") for n in os.listdir(self.root)):
+        if not any(n.startswith("batch=") for n in list_names(self.spark, self.root)):
             return None
         return self.spark.read.option("basePath", self.root).parquet(self.root)
 
@@ -56,7 +56,8 @@ class Changelog:
 
 
 def stream_of(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
-    pattern = f"{table}.parquet" if os.path.exists(os.path.join(source_dir, f"{table}.parquet")) else f"{table}-*.parquet"
+    single = path_exists(spark, os.path.join(source_dir, f"{table}.parquet"))
+    pattern = f"{table}.parquet" if single else f"{table}-*.parquet"
     reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
