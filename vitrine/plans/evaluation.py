@@ -52,11 +52,15 @@ def _requests(histories: DataFrame, blended_k: int) -> DataFrame:
 
 
 def model_free_pool(
-    inp: Inputs, requests: DataFrame, collaborative_k: int, content_k: int
+    inp: Inputs, requests: DataFrame, collaborative_k: int, content_k: int,
+    collaborative: DataFrame | None = None,
 ) -> DataFrame:
-    """Blend of popularity and anchor-neighbour candidates for each request."""
-    popular = inp.popular.filter(F.col("rank") <= collaborative_k)
-    collab = popularity_candidates(requests.select("request_id"), popular, collaborative_k)
+    """Blend of collaborative (popularity unless given) and anchor-neighbour candidates."""
+    if collaborative is None:
+        popular = inp.popular.filter(F.col("rank") <= collaborative_k)
+        collab = popularity_candidates(requests.select("request_id"), popular, collaborative_k)
+    else:
+        collab = collaborative
     neighbours = anchor_neighbours(requests.select("anchor_product_id"), inp.fused, content_k)
     content = content_candidates(requests, neighbours, content_k)
     return blend(collab.unionByName(content), requests)
@@ -115,9 +119,18 @@ def evaluation_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.evaluation_profiles(targets, ev.train_histories(inp.train, targets))
 
 
-def _pool_before_after(inp: Inputs, histories: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _pool_before_after(inp: Inputs, histories: DataFrame,
+                       factors: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     requests = _requests(histories, blended_k=100)
-    pool = model_free_pool(inp, requests, collaborative_k=100, content_k=60)
+    collab = None
+    if factors is not None:
+        from vitrine.plans.collaborative import factor_candidates
+
+        reqs = requests.select(
+            "request_id", "user_id", F.lit(100).alias("collaborative_k"), F.lit(True).alias("exclude_seen_items")
+        )
+        collab = factor_candidates(inp.spark, inp.source_dir, reqs, factors[0], factors[1], inp.edges, 100)
+    pool = model_free_pool(inp, requests, collaborative_k=100, content_k=60, collaborative=collab)
     seen = histories.select(F.col("user_id").alias("request_id"), F.explode("seen").alias("product_id"))
     after = pool.join(seen, ["request_id", "product_id"], "left_anti")
     return requests, pool, after
@@ -200,12 +213,13 @@ def _check_strategies(strategies: list[str]) -> None:
 
 
 def strategy_metrics_frame(inp: Inputs, strategies: list[str] | None = None,
-                           ks: tuple[int, ...] = ev.DEFAULT_KS) -> DataFrame:
+                           ks: tuple[int, ...] = ev.DEFAULT_KS,
+                           factors: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     strategies = strategies or STRATEGY_NAMES
     _check_strategies(strategies)
     targets = ev.validation_targets(inp.validation)
     histories = ev.train_histories(inp.train, targets)
-    requests, _, after = _pool_before_after(inp, histories)
+    requests, _, after = _pool_before_after(inp, histories, factors)
     lists = _strategy_lists(inp, requests, after, strategies, max(ks))
     return ev.ranking_metrics(
         lists,
@@ -286,3 +300,11 @@ def write_reports(report_dir: str, profiles: DataFrame, pool_stats: DataFrame,
         "header", True
     ).csv(os.path.join(report_dir, "comparison"))
 
+
+
+def offline_evaluation_with_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strategy metrics with trained pairwise-ranking factors as the collaborative source."""
+    from vitrine.plans.collaborative import factor_tables
+
+    users, items, _ = factor_tables(spark, source_dir)
+    return strategy_metrics_frame(Inputs(spark, source_dir), factors=(users, items))

@@ -254,3 +254,40 @@ def stream_cart_state(spark: SparkSession, source_dir: str, state_dir: str | Non
                                          "product_name string, session_id string, user_id string, "
                                          "last_seq bigint, updated_at timestamp")
     return out.filter("present").select(*CART_COLUMNS)
+
+
+def stream_feed(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                files_per_trigger: int | None = None, stop_after: int | None = None) -> DataFrame:
+    """Serve feed requests as they stream in; each micro-batch is one batch of serving.
+
+    Per batch: hydrate from the event logs, retrieve, blend, rerank, explain,
+    and write the explained feed, the request log and the impressions under
+    that batch id, so a replayed batch replaces its own output.
+    """
+    from vitrine.plans.feeds import EXPLAIN_COLUMNS, FeedInputs, impressions, request_log
+
+    root = _state_dir(spark, "feeds", state_dir)
+    feeds = Changelog(spark, os.path.join(root, "explained"))
+    request_logs = Changelog(spark, os.path.join(root, "feed_requests"))
+    impression_logs = Changelog(spark, os.path.join(root, "impressions"))
+
+    class BatchInputs(FeedInputs):
+        def __init__(self, batch: DataFrame):
+            super().__init__(spark, source_dir)
+            self._batch = batch
+
+        def raw(self, table: str) -> DataFrame:
+            return self._batch if table == "feed_requests" else super().raw(table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fi = BatchInputs(batch.persist())
+        feeds.write(fi.explained.select(*EXPLAIN_COLUMNS), batch_id)
+        request_logs.write(request_log(fi), batch_id)
+        impression_logs.write(impressions(fi), batch_id)
+        batch.unpersist()
+
+    _run(stream_of(spark, source_dir, "feed_requests", files_per_trigger), handle, root, stop_after)
+    out = feeds.latest(["request_id", "position"])
+    if out is None:
+        return spark.createDataFrame([], "request_id string, position int, product_id string")
+    return out
