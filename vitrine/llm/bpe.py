@@ -27,6 +27,7 @@ from vitrine.llm.word_blocks import (
     dictionaries,
     join_blocks,
     pack,
+    part_codes,
     split_blocks,
     unpack,
     unpack_words,
@@ -74,9 +75,9 @@ def _token_bytes(ranks: Broadcast) -> np.ndarray:
     return table
 
 
-def _join_ids(doc_ids: list, sizes: np.ndarray, codes: list[np.ndarray], parts: list[dict]) -> pa.Table:
+def _join_ids(doc_ids: list, sizes: np.ndarray, codes: np.ndarray, parts: list[dict]) -> pa.Table:
     """Token ids of a block's documents, put together by position."""
-    *owned, used = codes
+    owned = [part_codes(part) for part in parts]
     start = np.zeros(sum(map(len, owned)), np.int64)
     length = np.zeros(len(start), np.int64)
     flat, done = [], 0
@@ -87,7 +88,7 @@ def _join_ids(doc_ids: list, sizes: np.ndarray, codes: list[np.ndarray], parts:
         done += len(flat[-1])
     ids = np.concatenate(flat)
     encoded, n_tokens = [], []
-    for words in np.split(used, np.cumsum(sizes)[:-1]):
+    for words in np.split(codes, np.cumsum(sizes)[:-1]):
         n = length[words]
         ends = np.cumsum(n)
         total = int(ends[-1]) if len(ends) else 0

@@ -57,6 +57,11 @@ def unpack_words(data: bytes) -> list[bytes]:
     return zstandard.decompress(data).split(_END)
 
 
+#: Further rows for a block, from its documents' words, which of them count, and the number of buckets.
+#: Their buckets are below zero.
+Extra = Callable[[Iterator[list[bytes]], list[bool], int], Iterator[dict]]
+
+
 class _Block:
     """Words of some documents, as codes in order of first use."""
 
@@ -74,7 +79,7 @@ class _Block:
         self.codes.append(np.fromiter(map(self.dictionary.__getitem__, words), np.uint32, len(words)))
         self.chars += chars
 
-    def rows(self, block: int, buckets: int) -> Iterator[dict]:
+    def rows(self, block: int, buckets: int, extra: Extra | None) -> Iterator[dict]:
         sizes = np.array([len(x) for x in self.codes], np.uint32)
         codes = np.concatenate(self.codes)
         uses = np.bincount(codes, minlength=len(self.dictionary))
@@ -88,6 +93,10 @@ class _Block:
         bucket = np.fromiter((zlib.crc32(w) for w in words), np.uint32, len(words))[order] % buckets
         dealt = np.argsort(bucket, kind="stable").astype(np.uint32)
         ends = np.searchsorted(bucket[dealt], np.arange(buckets + 1))
+        if extra is not None:
+            texts = ([words[c] for c in text.tolist()] for text in self.codes)
+            for row in extra(texts, self.counted, buckets):
+                yield {"block": block, **row}
         for k, (start, end) in enumerate(zip(ends, ends[1:])):
             if start < end:
                 own = dealt[start:end]
@@ -101,7 +110,10 @@ class _Block:
 
 
 def split_blocks(
-    docs: DataFrame, split: Callable[[str], list[str] | list[bytes]], block_chars: int = 16_000_000
+    docs: DataFrame,
+    split: Callable[[str], list[str] | list[bytes]],
+    extra: Extra | None = None,
+    block_chars: int = 16_000_000,
 ) -> DataFrame:
     """Store ``docs`` (columns ``doc_id, text, counted``) as blocks of about ``block_chars`` characters.
 
@@ -120,37 +132,39 @@ def split_blocks(
                 text = text.as_py() or ""
                 block.add(doc_id, bool(counted), split(text), len(text))
                 if block.chars >= block_chars:
-                    yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets)), _ARROW)
+                    yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets, extra)), _ARROW)
                     number, block = number + 1, _Block()
         if block.ids:
-            yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets)), _ARROW)
+            yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets, extra)), _ARROW)
 
     return stored(docs.select("doc_id", "text", "counted").mapInArrow(run, BLOCK_SCHEMA))
 
 
 def dictionaries(blocks: DataFrame) -> DataFrame:
     """The blocks' dictionary parts: ``block, bucket, codes, words, counts``."""
-    return blocks.where("bucket is not null").select("block", "bucket", "codes", "words", "counts")
+    return blocks.where("bucket >= 0").select("block", "bucket", "codes", "words", "counts")
+
+
+def part_codes(part: dict) -> np.ndarray:
+    """The codes, in the block's own dictionary, of the words that a part of it lists."""
+    return np.cumsum(unpack(part["codes"]), dtype=np.uint32)
 
 
 def join_blocks(
     blocks: DataFrame,
     values: DataFrame,
-    finish: Callable[[list, np.ndarray, list[np.ndarray], list[dict]], pa.Table],
+    finish: Callable[[list, np.ndarray, np.ndarray, list[dict]], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Bring ``values`` (rows for parts of dictionaries, keyed by ``block``) back to the documents.
+    """Bring ``values`` (rows keyed by ``block``) back to the documents.
 
-    ``finish`` gets a block's document ids, the documents' sizes in words, the codes that each part
-    stands for, and the parts' rows, along with the block's codes as the last array. It returns the
-    documents' rows.
+    ``finish`` gets a block's document ids, the documents' sizes in words, the codes of all their
+    words, and the block's rows of ``values``. It returns the documents' rows.
     """
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         (block,) = left.to_pylist()
-        parts = right.to_pylist()
-        own = [np.cumsum(unpack(part["codes"]), dtype=np.uint32) for part in parts]
-        return finish(block["doc_ids"], unpack(block["sizes"]), [*own, unpack(block["codes"])], parts)
+        return finish(block["doc_ids"], unpack(block["sizes"]), unpack(block["codes"]), right.to_pylist())
 
     docs = blocks.where("bucket is null").select("block", "doc_ids", "sizes", "codes")
     return docs.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(run, schema)
