@@ -103,9 +103,19 @@ def _join_ids(doc_ids: list, sizes: np.ndarray, codes: np.ndarray, parts: list[d
     )
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+def _decoded(ids: pa.Array | pa.ChunkedArray, ranks: Broadcast) -> pa.Array:
+    """The bytes that arrays of ids stand for, by a join of each id with the token-byte table."""
+    table = _token_bytes(ranks)
+    return pa.array(
+        (None if x is None else b"".join(table[np.frombuffer(x, "<u4")]) for x in ids.to_pylist()), pa.binary()
+    )
+
+
+def encode(docs: DataFrame, ranks_path: str, and_decode: bool = False) -> DataFrame:
     """Encode every whole text of ``docs``: ``doc_id, n_tokens, ids``.
 
+    With ``and_decode``, the ids are also decoded again, as ``decode`` does, in the tasks that hold them.
+
     ``ids`` holds little-endian unsigned 32-bit token ids. No special tokens are recognised: their names
     are ordinary text. A null text is empty and has no ids. Rows with equal or null ids are all encoded.
     The rank file is read where this is called and sent to the tasks, one entry for each token.
@@ -136,7 +146,13 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     ids = dictionaries(blocks).groupBy("bucket").applyInArrow(
         encode_bucket, "block long, codes binary, lengths binary, ids binary"
     )
-    return join_blocks(blocks, ids, _join_ids, "doc_id long, n_tokens long, ids binary")
+
+    def finish(doc_ids: list, sizes: np.ndarray, codes: np.ndarray, parts: list[dict]) -> pa.Table:
+        table = _join_ids(doc_ids, sizes, codes, parts)
+        return table.append_column("decoded", _decoded(table["ids"], ranks)) if and_decode else table
+
+    schema = "doc_id long, n_tokens long, ids binary" + ", decoded binary" * and_decode
+    return join_blocks(blocks, ids, finish, schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -148,13 +164,8 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _token_bytes(ranks)
         for batch in batches:
-            texts = [
-                None if ids is None else b"".join(table[np.frombuffer(ids, "<u4")])
-                for ids in batch["ids"].to_pylist()
-            ]
-            columns = [*batch.columns, pa.array(texts, pa.binary())]
+            columns = [*batch.columns, _decoded(batch["ids"], ranks)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "decoded"])
 
     schema = StructType([*encoded.schema.fields, StructField("decoded", BinaryType())])
@@ -168,7 +179,7 @@ def ranks_file(name: str = "byte_bpe_50k.tiktoken") -> str:
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode and decode ``docs``: token counts with digests of the ids and of the decoded bytes."""
-    return decode(encode(docs, ranks_path), ranks_path).select(
+    return encode(docs, ranks_path, and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -15,15 +15,20 @@ def read(spark: SparkSession, source_dir: str, table: str, *columns: str) -> Dat
     return df.select(*columns) if columns else df
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, by: str | None = None) -> DataFrame:
     """Write ``df`` to the cluster's shared checkpoint folder and read it back.
 
-    Later steps then start from Parquet files that outlive any executor, prune
-    columns, and never repeat the work behind ``df``.
+    Later steps then start from Parquet files that outlive any executor, prune columns, and never repeat
+    the work behind ``df``. With ``by``, the files are bucketed by that column, so that grouping or joining
+    on it later needs no shuffle of this table. Spark keeps buckets in its catalog, under a name of this run's own.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, name = df.sparkSession, f"stored_{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/tables/{name}"
+    if by is None:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    df.write.bucketBy(partitions(spark), by).format("parquet").option("path", path).saveAsTable(name)
+    return spark.table(name)
 
 
 def partitions(spark: SparkSession) -> int:

@@ -137,7 +137,7 @@ def split_blocks(
         if block.ids:
             yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets, extra)), _ARROW)
 
-    return stored(docs.select("doc_id", "text", "counted").mapInArrow(run, BLOCK_SCHEMA))
+    return stored(docs.select("doc_id", "text", "counted").mapInArrow(run, BLOCK_SCHEMA), by="block")
 
 
 def dictionaries(blocks: DataFrame) -> DataFrame:
