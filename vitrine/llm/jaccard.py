@@ -96,14 +96,19 @@ def _groups(sets: DataFrame) -> DataFrame:
 
 
 def _contents(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """Shingle sets of the documents in ``ids``: ``id, shingles`` as packed 64-bit numbers."""
+    """Shingle sets of the documents in ``ids``: ``id, shingles`` as packed 64-bit numbers.
+
+    The ids are a share of the corpus, so they are never broadcast, at no size.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array((shingles(text.as_py() or "", words).tobytes() for text in batch[1]), pa.binary())
             yield pa.RecordBatch.from_arrays([batch[0], sets], ["id", "shingles"])
 
-    wanted = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
+    wanted = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
+        ids.hint("merge"), "id", "left_semi"
+    )
     return stored(wanted.mapInArrow(run, "id long, shingles binary"))
 
 
