@@ -21,6 +21,8 @@ from vitrine.llm.storage import read, stored
 
 NEIGHBOURS = 16
 CANDIDATES = 64
+#: A vector's first neighbours also lead back to it, so that a search can reach it.
+BACK = 8
 #: A neighbour is pruned when a kept one is nearer to it, by this factor, than the vector itself.
 SLACK = 1.2
 
@@ -95,12 +97,15 @@ def _search(least: float, width: int):
         ids, units = table["id"].to_numpy(), _matrix(table["unit"])
         place = {one: k for k, one in enumerate(ids.tolist())}
         lists = [[place[x] for x in near if x in place] for near in table["neighbours"].to_pylist()]
+        for k, near in enumerate([near[:BACK] for near in lists]):
+            for x in near:
+                lists[x].append(k)
         degree = max(map(len, lists)) or 1
         graph = np.array([near + [k] * (degree - len(near)) for k, near in enumerate(lists)])
         medoid = int(np.argmax(units @ units.mean(axis=0)))
         links = []
-        for start in range(0, len(ids), 1024):
-            own = units[start : start + 1024]
+        for start in range(0, len(ids), 512):
+            own = units[start : start + 512]
             seen = np.full((len(own), len(ids)), -2.0)
             seen[:, medoid] = own @ units[medoid]
             seen[np.arange(len(own)), np.arange(start, start + len(own))] = 1
