@@ -69,7 +69,7 @@ def byte_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     begins = np.cumsum(sizes) - sizes
     grams = text[1:].copy()
     for back in range(1, DEPTH + 1):
-        grams[back - 1 :] |= text[: len(text) - back] << (8 * back)
+        grams[back - 1 :] |= text[: max(len(text) - back, 0)] << (8 * back)
         for far in range(back - 1):  # bytes of the text before
             at = begins + far
             at = at[far < sizes]

@@ -98,7 +98,7 @@ def score_quality(
     for turn_number in range(rounds + 1):
         models = {
             view: LogisticRegression(
-                featuresCol=f"{view}_view", labelCol=f"{view}_label", maxIter=50, regParam=1e-4
+                featuresCol=f"{view}_view", labelCol=f"{view}_label", maxIter=30, regParam=0.01
             ).fit(sample.where(f"not calibrates and {view}_label is not null"))
             for view in VIEWS
         }
