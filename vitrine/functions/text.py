@@ -49,7 +49,7 @@ def normalize_category(col: Column | str, unknown: str = "UNKNOWN") -> Column:
 
 def clean_age(col: Column | str, low: float = 13.0, high: float = 100.0) -> Column:
     """Numeric age kept only when ``low <= age <= high``; else null."""
-    age = _try_double(strip(col))
+    age = F.when(strip(col).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), _try_double(strip(col)))
     return F.when(age.between(low, high), age)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import events as ev
 from vitrine.plans.context import Inputs
+from vitrine.session import path_exists
 from vitrine.sources.tables import write_table
 
 
@@ -39,7 +40,8 @@ def ingest_events(spark: SparkSession, source_dir: str, store_dir: str | None =
         append_new(rows, path, ["event_id"])
         invalid = ev.validate(inp.raw("session_events"), "session_events").filter(~F.col("valid"))
         append_new(invalid, os.path.join(store_dir, "quarantine_session_events"), ["seq"])
-        return spark.read.parquet(path)
+        if path_exists(spark, path):
+            return spark.read.parquet(path)
     return rows
 
 

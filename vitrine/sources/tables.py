@@ -165,6 +165,9 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     from vitrine.session import path_exists
 
     if path_exists(spark, single):
+        missing = sorted(set(schema.fieldNames()) - set(spark.read.parquet(single).columns))
+        if missing:
+            raise ValueError(f"{table}: missing required columns {missing}")
         df = spark.read.schema(schema).parquet(single)
     else:
         # A table written as several part files ``<table>-<n>.parquet``.
@@ -204,6 +207,9 @@ def write_table(
     writer.parquet(path)
 
 
-def read_written(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_written(
+    spark: SparkSession, path: str, columns: list[str] | None = None, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read a written table. An empty partitioned table has no files, so its ``schema`` must be given."""
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return df.select(*columns) if columns else df
