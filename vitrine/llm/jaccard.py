@@ -96,20 +96,24 @@ def _groups(sets: DataFrame) -> DataFrame:
 
 
 def _contents(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """Shingle sets of the documents in ``ids``: ``id, shingles`` as packed 64-bit numbers.
+    """Shingle sets of the documents in ``ids``: ``id, n, shingles`` as packed 64-bit numbers.
 
-    The ids are a share of the corpus, so they are never broadcast, at no size.
+    The ids are a share of the corpus, so they are never broadcast, at no size. The sets are bucketed by id:
+    every later join brings group members to them, and the sets stay where they are.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array((shingles(text.as_py() or "", words).tobytes() for text in batch[1]), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch[0], sets], ["id", "shingles"])
+            sets = [shingles(text.as_py() or "", words) for text in batch[1]]
+            yield pa.RecordBatch.from_arrays(
+                [batch[0], pa.array(map(len, sets), pa.int64()), pa.array((s.tobytes() for s in sets), pa.binary())],
+                ["id", "n", "shingles"],
+            )
 
     wanted = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
         ids.hint("merge"), "id", "left_semi"
     )
-    return stored(wanted.mapInArrow(run, "id long, shingles binary"))
+    return stored(wanted.mapInArrow(run, "id long, n long, shingles binary"), by="id")
 
 
 def _numbers(packed: pa.ChunkedArray) -> list[np.ndarray]:
@@ -177,11 +181,9 @@ def _inside_group(percent: int):
 def _links(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all similar documents of each group."""
     contents = _contents(docs, groups.select("id").union(groups.select("hub")).distinct(), words)
-    members = groups.join(contents, "id")
-    parts = members.groupBy("hub").agg(
-        F.ceil(F.sum(F.length("shingles")) / (8 * GROUP_SHINGLES)).cast("int").alias("parts")
-    )
-    parts = stored(parts)
+    sized = groups.join(contents.select("id", "n"), "id")
+    parts = stored(sized.groupBy("hub").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("parts")))
+    members = groups.join(contents.select("id", "shingles"), "id")
     dealt = members.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     hubs = contents.join(parts.withColumnRenamed("hub", "id"), "id").select(
         F.col("id").alias("hub"), "id", "shingles", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
@@ -204,7 +206,7 @@ def _links(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> Data
         .agg(F.count("having").alias("shared"))
     )
     passed = stored(bound.where(F.lit(100) * (F.col("common") + F.col("shared")) >= percent * F.col("n")).select("hub", "id"))
-    asked = passed.join(contents, "id").join(parts, "hub").select(
+    asked = passed.join(contents.select("id", "shingles"), "id").join(parts, "hub").select(
         "hub", "id", "shingles", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     )
     opened = (
