@@ -81,14 +81,17 @@ def score_quality(
     chosen = docs.select("doc_id", "text", "source", "lang", "n_chars").join(
         F.broadcast(drawn.unionByName(pool)), "doc_id"
     )
+    # The sample has a bounded size, so one partition holds it, and each step of fitting is one short task.
     sample = stored(
-        _with_views(chosen).select(
+        _with_views(chosen)
+        .select(
             "text_view",
             "page_view",
             "label",
             (F.col("label").isNotNull() & (F.pmod(turn, F.lit(5)) == 0)).alias("calibrates"),
             *(F.col("label").alias(f"{view}_label") for view in VIEWS),
         )
+        .repartition(1)
     )
     kinds = sample.where("label is not null").groupBy("calibrates").agg(F.countDistinct("label")).collect()
     if [row[1] for row in kinds] != [2, 2]:
