@@ -57,8 +57,8 @@ def source_targets(
     )
 
 
-def running_start(rows: DataFrame, key: str, levels: list[str], order: list[str]) -> DataFrame:
-    """Add ``start``: the sum of ``size`` over the rows of the same ``key`` that come before.
+def running_start(rows: DataFrame, key: str, levels: list[str], order: list[str], size: str = "size") -> DataFrame:
+    """Add ``start``: the sum of column ``size`` over the rows of the same ``key`` that come before.
 
     Rows are ordered by ``levels`` and then ``order``. Each level splits its parent's rows into at
     most a few hundred ranges; only the last window touches the rows themselves.
@@ -67,7 +67,7 @@ def running_start(rows: DataFrame, key: str, levels: list[str], order: list[str]
     for depth in range(1, len(levels) + 1):
         path = [key, *levels[:depth]]
         window = Window.partitionBy(*path[:-1]).orderBy(path[-1])
-        totals = rows.groupBy(*path).agg(F.sum("size").alias("total"))
+        totals = rows.groupBy(*path).agg(F.sum(size).alias("total"))
         part = totals.select(
             *path,
             F.coalesce(
@@ -81,7 +81,7 @@ def running_start(rows: DataFrame, key: str, levels: list[str], order: list[str]
         offsets = part
     path = [key, *levels]
     leaf = Window.partitionBy(*path).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = rows.withColumn("inside", F.coalesce(F.sum("size").over(leaf), F.lit(0)))
+    inside = rows.withColumn("inside", F.coalesce(F.sum(size).over(leaf), F.lit(0)))
     return inside.join(offsets, path).withColumn("start", F.col("inside") + F.col("offset")).drop("inside", "offset")
 
 
@@ -104,9 +104,11 @@ def mix_plan(
     ``docs``, sorted by range of the first position. ``size`` counts words, and a null text has none.
     ``positions`` holds one training time in [0, 1] for each copy.
 
-    A source gives its whole content as often as its target allows. The rest of the target is
-    filled with its largest documents first, so it is met to within a small document. Documents are
-    taken whole. Those without words have nothing to give and no position. Null sources form a source
+    A source gives its whole content as often as its target allows. For the rest of the target, documents
+    of every size class (1, 2-3, 4-7 ... words) are drawn by hash, the same share of each class, so that
+    short and long texts are equally likely to be taken. Since documents are taken whole, this leaves a remainder of
+    less than one document for each class. The next document of each class that fits is added, largest class first,
+    and the smallest documents not yet drawn fill what is still left, to within half a document. Those without words have nothing to give and no position. Null sources form a source
     of their own. Every order rests on hashes of the document's id and source, so reruns agree.
     ``ramp`` tilts the schedules: sources in odd places come more often late in training, the others early.
     """
@@ -134,18 +136,49 @@ def mix_plan(
         "key",
         "hash",
         "size",
-        (-F.length(F.bin("size"))).alias("size_class"),
+        F.length(F.bin("size")).alias("size_class"),
         _range_of(0).alias("range"),
         _range_of(1).alias("finer_range"),
     )
-    by_size = running_start(levels, "key", ["size_class", "range"], ["hash", "doc_id"])
-    in_order = running_start(
-        by_size.withColumnRenamed("start", "larger"), "key", ["range", "finer_range"], ["hash", "doc_id"]
-    ).join(targets, "key")
     words = F.greatest("source_size", F.lit(1))
     rounds = F.floor(F.col("target") / words)
     rest = F.col("target") - rounds * words
-    extra = (F.col("larger") + F.col("size") / 2 <= rest).cast("long")
+    of_class = F.struct("key", "size_class")
+    classes = levels.groupBy(of_class.alias("of_class")).agg(F.sum("size").alias("class_size"))
+    quota = rest / words * F.col("class_size")
+    drawn = F.col("start") + F.col("size") <= quota
+    drawn_by_class = stored(
+        running_start(levels.withColumn("of_class", of_class), "of_class", ["range"], ["hash", "doc_id"])
+        .join(classes, "of_class")
+        .join(targets, "key")
+        .select(
+            *levels.columns,
+            drawn.alias("drawn"),
+            (~drawn & (F.col("start") <= quota) & (F.col("size") > 0)).alias("next"),
+        )
+    )
+
+    def add(state: Column, document: Column) -> Column:
+        """Take the next document of a class if the remainder has room for it."""
+        remainder, added = state["remainder"] - document["size"], F.array_append(state["added"], document["size_class"])
+        return F.when(remainder >= 0, F.struct(remainder.alias("remainder"), added.alias("added"))).otherwise(state)
+
+    # A source has at most one next document for each size class.
+    following = F.sort_array(F.collect_list(F.when(F.col("next"), F.struct("size_class", "size"))), asc=False)
+    given = drawn_by_class.groupBy("key").agg(
+        F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0)).alias("given"), following.alias("following")
+    )
+    start = F.struct((rest - F.col("given")).alias("remainder"), F.array().cast("array<int>").alias("added"))
+    state = F.aggregate("following", start, add).alias("state")
+    settled = stored(given.join(targets, "key").select("key", state).select("key", "state.*"))
+    taken = F.col("drawn") | F.col("next") & F.array_contains("added", F.col("size_class"))
+    open_sizes = drawn_by_class.join(settled, "key").withColumn("not_drawn", F.when(taken, 0).otherwise(F.col("size")))
+    by_size = running_start(open_sizes, "key", ["size_class", "range"], ["hash", "doc_id"], "not_drawn")
+    in_order = running_start(
+        by_size.withColumnRenamed("start", "smaller"), "key", ["range", "finer_range"], ["hash", "doc_id"]
+    ).join(targets, "key")
+    fills = F.col("smaller") + F.col("size") / 2 <= F.col("remainder")
+    extra = ((F.col("not_drawn") == 0) | fills).cast("long")
     copies = F.when(F.col("size") > 0, rounds + extra).otherwise(F.lit(0)).cast("int")
     place = F.col("start") / words
 
