@@ -6,6 +6,7 @@ Each stage takes ``(spark, docs, source_dir)`` and works on all that the one bef
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.llm import bpe, exact_dedup, jaccard, mixing, quality
 from vitrine.llm.storage import read, stored
@@ -27,13 +28,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents in training order, each as often as its source's target asks for."""
+    """Documents in training order, each as often as its source's target asks for, with their ``position`` in it."""
     return mixing.mixed_documents(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of every document: ``doc_id, n_tokens, ids``."""
-    return bpe.encode(docs, bpe.ranks_file())
+    """Token ids of every document in training order: ``position, doc_id, n_tokens, ids``.
+
+    The encoder regroups rows, so they are encoded under their position, which no two share, and sorted by it after.
+    """
+    encoded = bpe.encode(docs.select(F.col("position").alias("doc_id"), "text"), bpe.ranks_file())
+    return (
+        encoded.withColumnRenamed("doc_id", "position")
+        .join(docs.select("position", "doc_id"), "position")
+        .select("position", "doc_id", "n_tokens", "ids")
+        .orderBy("position")
+    )
 
 
 STAGES = [
@@ -46,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply every stage to the whole ``documents`` table."""
+    """Apply every stage to the whole ``documents`` table. Reading files may mix their rows: ``position`` orders them."""
     docs = read(spark, source_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, source_dir))

@@ -207,11 +207,17 @@ def mix_plan(
 
 
 def mixed_documents(docs: DataFrame, **plan: object) -> DataFrame:
-    """``docs`` in training order, each row as often as the mix takes it."""
+    """``docs`` in training order, each row as often as the mix takes it.
+
+    ``position`` is added: a number for each returned row, distinct and rising in training order, with gaps. Later steps
+    that regroup rows can restore the order by it.
+    """
     places = mix_plan(docs, **plan).where("copies > 0").select("doc_id", "positions").dropDuplicates(["doc_id"])
     copies = docs.join(places.withColumnRenamed("positions", "_places"), "doc_id")
     copies = copies.select(*docs.columns, F.explode("_places").alias("_place"))
-    return copies.orderBy("_place", "doc_id").select(*docs.columns)
+    ordered = copies.orderBy("_place", "doc_id")
+    # Ids rise with the partition and the row in it, which follow the order just made.
+    return ordered.select(*docs.columns, F.monotonically_increasing_id().alias("position"))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
