@@ -4,7 +4,7 @@ Vectors are dealt to overlapping shards around centroids. Each shard builds the
 vector keeps its nearest neighbours, except those that a kept one already leads to. The lists of a vector
 from all its shards are united. Every vector is then searched for from its shards' medoids and
 from its own place in the graph. A search goes to the nearest vectors first, and keeps expanding as long as it finds any in range. Brute force on a
-sample of vectors measures the recall. Where it is too low, the search is repeated with more overlap.
+sample of vectors measures the recall. Where it is too low or cannot be told, all vectors are compared in blocks.
 """
 
 from __future__ import annotations
@@ -136,41 +136,101 @@ def _brute_force(units: DataFrame, sample: list, least: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                one, other = np.nonzero(own @ _matrix(batch["unit"]).T >= least)
-                a, b = ids[one], batch["id"].to_numpy()[other]
-                yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+                units, others = _matrix(batch["unit"]).T, batch["id"].to_numpy()
+                for start in range(0, len(ids), 200):
+                    one, other = np.nonzero(own[start : start + 200] @ units >= least)
+                    a, b = ids[one + start], others[other]
+                    yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
     return units.select("id", "unit").mapInArrow(run, "a long, b long")
 
 
+def _packed(table: pa.Table) -> pa.Table:
+    """One row that holds a whole block: its number, and its ids and vectors as bytes."""
+    ids, units = table["id"].to_numpy().tobytes(), _matrix(table["unit"]).tobytes()
+    return pa.table({"block": table["block"][:1], "ids": pa.array([ids]), "units": pa.array([units])})
+
+
+def exact_pairs(units: DataFrame, least: float, block_rows: int = 3000) -> DataFrame:
+    """All pairs ``a, b`` in range, in both directions, by comparing every block of vectors with every other.
+
+    The work grows with the square of the table, the memory of a task only with ``block_rows``.
+    """
+    count = -(-units.count() // block_rows)
+    number = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    blocks = stored(
+        units.select(number.alias("block"), "id", "unit")
+        .groupBy("block")
+        .applyInArrow(_packed, "block int, ids binary, units binary")
+    )
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [np.empty((2, 0), np.int64)]
+        if len(left) and len(right):
+            ids, others = (np.frombuffer(x["ids"][0].as_py(), np.int64) for x in (left, right))
+            own, units = (np.frombuffer(x["units"][0].as_py()).reshape(len(n), -1) for x, n in ((left, ids), (right, others)))
+            same = left["one"][0] == right["other"][0]
+            for start in range(0, len(ids), 512):
+                one, other = np.nonzero(own[start : start + 512] @ units.T >= least)
+                pair = np.stack([ids[one + start], others[other]])
+                found.append(pair[:, pair[0] < pair[1]] if same else pair)
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    every = F.sequence(F.lit(0), F.lit(count - 1))
+    left = blocks.select(F.col("block").alias("one"), F.explode(every).alias("other"), "ids", "units")
+    right = blocks.select(F.explode(every).alias("one"), F.col("block").alias("other"), "ids", "units")
+    once = (
+        left.where("one <= other")
+        .groupBy("one", "other")
+        .cogroup(right.where("one <= other").groupBy("one", "other"))
+        .applyInArrow(run, "a long, b long")
+    )
+    once = stored(once)
+    return once.unionByName(once.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
 def near_pairs(
-    units: DataFrame, least: float, shard_rows: int = 1000, width: int = 24, audited: int = 200, recall: float = 0.97
+    units: DataFrame,
+    least: float,
+    shard_rows: int = 1000,
+    width: int = 24,
+    overlap: int = 3,
+    audited: int = 200,
+    linked: int = 100,
+    recall: float = 0.97,
 ) -> DataFrame:
     """Pairs ``a, b`` of distinct vectors with a cosine of at least ``least``, in both directions.
 
     There is a centroid for each ``shard_rows`` vectors, drawn by a hash of the id. ``audited`` vectors are also
-    drawn and compared with all others. The overlap doubles until ``recall`` of their links are found.
+    drawn and compared with all others, and up to 16 times as many until ``linked`` of them have links.
+    Where the graph finds less than ``recall`` of these links, or links are too rare to tell, all vectors are
+    compared exactly.
     """
     count = units.count()
-    drawn = units.select("id", "unit").orderBy(F.xxhash64("id"), "id")
-    shards = -(-count // shard_rows)
-    centroids = np.array([row["unit"] for row in drawn.limit(max(shards, 1)).collect()])
-    sample = units.select("id", "unit").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(audited).collect()
     if count < 2:
         return units.select(F.col("id").alias("a"), F.col("id").alias("b")).where("false")
-    truth = stored(_brute_force(units, sample, least))
-    wanted, overlap = truth.count(), 3
-    while True:
-        members = _shards(units, centroids, overlap)
-        lists = members.groupBy("shard").applyInArrow(_build, "id long, neighbours array<long>")
-        united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-        graph = members.join(united, "id").select("shard", "id", "unit", "neighbours")
-        found = graph.groupBy("shard").applyInArrow(_search(least, width), "a long, b long")
-        both = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        pairs = stored(both.distinct())
-        if overlap >= shards or truth.join(pairs, ["a", "b"], "left_semi").count() >= recall * wanted:
-            return pairs
-        overlap *= 2
+    for size in (audited, 4 * audited, 16 * audited):
+        sample = units.select("id", "unit").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(size).collect()
+        truth = stored(_brute_force(units, sample, least))
+        if size >= count:
+            return truth
+        if truth.select("a").distinct().count() >= linked:
+            break
+    else:
+        return exact_pairs(units, least)
+    drawn = units.select("id", "unit").orderBy(F.xxhash64("id"), "id")
+    centroids = np.array([row["unit"] for row in drawn.limit(-(-count // shard_rows)).collect()])
+    members = _shards(units, centroids, overlap)
+    lists = members.groupBy("shard").applyInArrow(_build, "id long, neighbours array<long>")
+    united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    graph = members.join(united, "id").select("shard", "id", "unit", "neighbours")
+    found = graph.groupBy("shard").applyInArrow(_search(least, width), "a long, b long")
+    both = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    pairs = stored(both.distinct())
+    if truth.join(pairs, ["a", "b"], "left_semi").count() >= recall * truth.count():
+        return pairs
+    return exact_pairs(units, least)
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
