@@ -26,7 +26,11 @@ _ASSIGN = re.compile(
 #: Known forms, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Padding only ends a run, so that a name and the value assigned to it are two runs.
+_RUN = re.compile(r"[A-Za-z0-9+/_-]{18,}(?:=+(?![A-Za-z0-9+/_-]))?")
+_LEAST = 20
+#: Parts of a run that mixes encodings: the segments of a path, and what dashes separate.
+_PARTS = (re.compile(r"[^/]{20,}"), re.compile(r"[^_-]{20,}"))
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Alphabets by the characters found in a run, smallest first.
 _ENCODINGS = tuple(
@@ -75,6 +79,21 @@ def randomness(run: str) -> float | None:
     return (-half + math.log(1 + half + half * half / 2)) / math.log(10)
 
 
+def _candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The run itself where an encoding fits it, otherwise its long parts that do not overlap."""
+    if any(form.fullmatch(text, start, end) for form, _ in _ENCODINGS):
+        yield start, end
+        return
+    found: list[tuple[int, int]] = []
+    for parts in _PARTS:
+        for part in parts.finditer(text, start, end):
+            a, b = part.span()
+            fits = any(form.fullmatch(text, a, b) for form, _ in _ENCODINGS)
+            if fits and not any(c < b and a < d for c, d in found):
+                found.append((a, b))
+    yield from found
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float | None]]:
     """Known credentials in ``text``, and other runs with an encoding and the evidence against them."""
     spans = []
@@ -85,11 +104,11 @@ def find_spans(text: str) -> list[tuple[str, int, int, float | None]]:
     others = []
     for run in _RUN.finditer(text):
         spans += [("hex", *m.span(), None) for m in _HEX.finditer(text, *run.span())]
-        others.append(run)
-    for run in others:
-        start, end = run.span()
+        if len(run[0]) >= _LEAST:
+            others += _candidates(text, *run.span())
+    for start, end in others:
         if not any(a < end and start < b for _, a, b, _ in spans):
-            log_p = randomness(run[0])
+            log_p = randomness(text[start:end])
             if log_p is not None:
                 spans.append(("random", start, end, log_p))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
