@@ -24,7 +24,7 @@ _BLOCKS = frozenset(
 )
 #: Elements whose text is never part of an article.
 _LEFT_OUT = frozenset(
-    """aside button dialog footer form head iframe menu nav noscript object script select style svg template
+    """aside button dialog footer head iframe menu nav noscript object script select style svg template
     textarea title""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -41,10 +41,11 @@ _AROUND = re.compile(
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "left_out", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "left_out", "doubtful", "holds", "prose", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Element | None, left_out: bool) -> None:
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+    def __init__(self, tag: str, parent: _Element | None, left_out: bool, doubtful: bool = False) -> None:
+        self.tag, self.parent, self.left_out, self.doubtful = tag, parent, left_out, doubtful
+        self.holds, self.prose = "", 0
         self.points, self.chars, self.linked = 0.0, 0, 0
 
     def around(self) -> Iterator[_Element]:
@@ -53,6 +54,16 @@ class _Element:
             yield above
             above = above.parent
 
+    def surrounds(self, prose: int) -> bool:
+        """Whether a doubtful element stands beside the article, and is not a wrapper around it.
+
+        A wrapper holds the page's main or outermost article element, an inner article with half of the ``prose`` in the
+        page's paragraphs, or nearly all of that prose.
+        """
+        if not self.doubtful or self.holds == "outermost":
+            return False
+        return self.prose <= prose * (0.5 if self.holds else 0.9)
+
     def score(self) -> float:
         return self.points * (1 - self.linked / max(self.chars, 1))
 
@@ -62,7 +73,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.at = _Element("", None, False)
+        self.at = self.root = _Element("", None, False)
         self.blocks: list[tuple[_Element, str, int]] = []
         self.text: list[str] = []
         self.in_link, self.linked = False, 0
@@ -104,8 +115,11 @@ class _Page(HTMLParser):
         hidden = "hidden" in given or given.get("aria-hidden") == "true"
         inside = any(x.tag in _MAIN for x in self.at.around())
         out = tag in _LEFT_OUT or tag == "header" and not inside or hidden
-        out = out or tag not in ("body", "html", "main") and bool(_AROUND.search(named))
-        self.at = _Element(tag, self.at, self.at.left_out or out)
+        doubtful = tag == "form" or tag not in ("body", "html", "main") and bool(_AROUND.search(named))
+        if tag in _MAIN:
+            for above in self.at.around():
+                above.holds = above.holds or ("inner" if inside else "outermost")
+        self.at = _Element(tag, self.at, self.at.left_out or out, doubtful)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -127,8 +141,14 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    scored: dict[int, _Element] = {}
     for element, text, linked in page.blocks:
+        if element.tag == "p":
+            for above in element.around():
+                above.prose += len(text) - linked
+    prose = page.root.prose
+    blocks = [x for x in page.blocks if not any(above.surrounds(prose) for above in x[0].around())]
+    scored: dict[int, _Element] = {}
+    for element, text, linked in blocks:
         for above in element.around():
             above.chars += len(text)
             above.linked += linked
@@ -147,7 +167,7 @@ def main_text(html: str) -> str:
     kept = {id(best)}
     kept.update(id(x) for x in scored.values() if x.parent is best.parent and best.parent and best.tag not in _MAIN and x.score() >= least)
     return "\n\n".join(
-        text for element, text, _ in page.blocks if any(id(above) in kept for above in element.around())
+        text for element, text, _ in blocks if any(id(above) in kept for above in element.around())
     )
 
 
