@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from vitrine.llm.storage import read
@@ -37,6 +38,9 @@ from vitrine.llm.word_blocks import (
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
+#: A run of white space, by Unicode's list, that is too long for the tokenizer's pattern matching.
+LONG_RUN = 10_000
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -66,6 +70,21 @@ def _encoding(ranks: Broadcast) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
 
 
+def encode_piece(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a piece. Long runs of white space are cut out as the split pattern would match them.
+
+    A match takes the whole run at the end of the text, and all but its last character elsewhere.
+    """
+    if len(text) < LONG_RUN:
+        return encoding.encode_ordinary(text)
+    ids, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 @lru_cache(maxsize=1)
 def _token_bytes(ranks: Broadcast) -> np.ndarray:
     """The token-byte table: the bytes of each id, by id."""
@@ -75,7 +94,7 @@ def _token_bytes(ranks: Broadcast) -> np.ndarray:
     return table
 
 
-def _join_ids(doc_ids: list, sizes: np.ndarray, codes: np.ndarray, parts: list[dict]) -> pa.Table:
+def _join_ids(doc_ids: pa.Array, sizes: np.ndarray, codes: np.ndarray, parts: list[dict]) -> pa.Table:
     """Token ids of a block's documents, put together by position."""
     owned = [part_codes(part) for part in parts]
     start = np.zeros(sum(map(len, owned)), np.int64)
@@ -96,7 +115,7 @@ def _join_ids(doc_ids: list, sizes: np.ndarray, codes: np.ndarray, parts: list[d
         n_tokens.append(total)
     return pa.table(
         {
-            "doc_id": pa.array(doc_ids, pa.int64()),
+            "doc_id": doc_ids,
             "n_tokens": pa.array(n_tokens, pa.int64()),
             "ids": pa.array(encoded, pa.binary()),
         }
@@ -117,20 +136,21 @@ def encode(docs: DataFrame, ranks_path: str, and_decode: bool = False) -> DataFr
     With ``and_decode``, the ids are also decoded again, as ``decode`` does, in the tasks that hold them.
 
     ``ids`` holds little-endian unsigned 32-bit token ids. No special tokens are recognised: their names
-    are ordinary text. A null text is empty and has no ids. Rows with equal or null ids are all encoded.
+    are ordinary text. A null text is empty and has no ids. ``doc_id`` may be of any type, and rows with equal or null ids are
+    all encoded.
     The rank file is read where this is called and sent to the tasks, one entry for each token.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encode_bucket(table: pa.Table) -> pa.Table:
         """Encode the distinct words of one bucket once, and list the ids for each block."""
-        encode_piece, known, rows = _encoding(ranks).encode_ordinary, {}, []
+        encoding, known, rows = _encoding(ranks), {}, []
         for part in table.to_pylist():
             found = []
             for word in unpack_words(part["words"]):
                 ids = known.get(word)
                 if ids is None:
-                    ids = known[word] = encode_piece(piece_text(word.decode()))
+                    ids = known[word] = encode_piece(encoding, piece_text(word.decode()))
                 found.append(ids)
             lengths = np.fromiter(map(len, found), np.uint32, len(found))
             flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
@@ -147,11 +167,14 @@ def encode(docs: DataFrame, ranks_path: str, and_decode: bool = False) -> DataFr
         encode_bucket, "block long, codes binary, lengths binary, ids binary"
     )
 
+    id_type = docs.schema["doc_id"].dataType
+    arrow_type = to_arrow_type(id_type)
+
     def finish(doc_ids: list, sizes: np.ndarray, codes: np.ndarray, parts: list[dict]) -> pa.Table:
-        table = _join_ids(doc_ids, sizes, codes, parts)
+        table = _join_ids(pa.array(doc_ids, arrow_type), sizes, codes, parts)
         return table.append_column("decoded", _decoded(table["ids"], ranks)) if and_decode else table
 
-    schema = "doc_id long, n_tokens long, ids binary" + ", decoded binary" * and_decode
+    schema = f"doc_id {id_type.simpleString()}, n_tokens long, ids binary" + ", decoded binary" * and_decode
     return join_blocks(blocks, ids, finish, schema)
 
 

@@ -67,9 +67,16 @@ def copy_groups(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text and all columns as they were."""
-    kept = copy_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row for each distinct text and all columns as they were.
+
+    Rows are found again by id and text together, so a null or repeated ``doc_id`` costs no text. Columns whose
+    names begin with ``_kept_`` are reserved.
+    """
+    key = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.sha2(normalised(F.col("text")), 256))
+    kept = copy_groups(docs).where("kept").select(
+        F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text_sha256").alias("_kept_key")
+    )
+    return docs.withColumn("_kept_key", key).join(kept, "_kept_key", "left_semi").dropDuplicates(["_kept_key"]).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -242,9 +242,18 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id. All columns stay."""
-    kept = similar_texts(docs, words, percent).where("doc_id <=> component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with one document of each component, the one with the smallest id (null last). All columns stay.
+
+    Every row is numbered first, so null and repeated ids are documents like others. A column named ``_row`` is reserved.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = similar_texts(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    copies = found.where("n_shingles > 0").groupBy("component_id").agg(F.count("*").alias("held")).where("held > 1")
+    members = found.join(copies, "component_id").select(F.col("doc_id").alias("_row"), "component_id")
+    numbered = members.join(rows.select("_row", "doc_id"), "_row")
+    first = numbered.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+    left_out = numbered.join(first, "component_id").where("_row <> first._row").select("_row")
+    return rows.join(left_out, "_row", "left_anti").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:

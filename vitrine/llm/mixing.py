@@ -109,16 +109,18 @@ def mix_plan(
     short and long texts are equally likely to be taken. Since documents are taken whole, this leaves a remainder of
     less than one document for each class. The next document of each class that fits is added, largest class first,
     and the smallest documents not yet drawn fill what is still left, to within half a document. Those without words have nothing to give and no position. Null sources form a source
-    of their own. Every order rests on hashes of the document's id and source, so reruns agree.
+    of their own. Every order rests on hashes of the document's id, source and text, so reruns agree. A column ``_row`` of
+    ``docs`` is passed on.
     ``ramp`` tilts the schedules: sources in odd places come more often late in training, the others early.
     """
     missing, name = F.isnull("source"), F.coalesce("source", F.lit(""))
+    ids = ["doc_id", *(name for name in docs.columns if name == "_row")]
     sized = stored(
         docs.select(
-            "doc_id",
+            *ids,
             "source",
             F.struct(missing.alias("missing"), name.alias("name")).alias("key"),
-            F.xxhash64("doc_id", "source").alias("hash"),
+            F.xxhash64("doc_id", "source", "text").alias("hash"),
             F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
         )
     )
@@ -132,7 +134,7 @@ def mix_plan(
         )
     )
     levels = sized.select(
-        "doc_id",
+        *ids,
         "key",
         "hash",
         "size",
@@ -192,7 +194,7 @@ def mix_plan(
     return (
         in_order.withColumn("copies", copies)
         .select(
-            "doc_id",
+            *ids,
             "size",
             "source_size",
             "target",
@@ -209,15 +211,16 @@ def mix_plan(
 def mixed_documents(docs: DataFrame, **plan: object) -> DataFrame:
     """``docs`` in training order, each row as often as the mix takes it.
 
-    ``position`` is added: a number for each returned row, distinct and rising in training order, with gaps. Later steps
-    that regroup rows can restore the order by it.
+    ``position`` is added (one that ``docs`` has is replaced): a number for each returned row, distinct and rising in training order,
+    with gaps. Later steps that regroup rows can restore the order by it. Null and repeated ids do no harm. Columns
+    named ``_row`` and ``_place`` are reserved.
     """
-    places = mix_plan(docs, **plan).where("copies > 0").select("doc_id", "positions").dropDuplicates(["doc_id"])
-    copies = docs.join(places.withColumnRenamed("positions", "_places"), "doc_id")
-    copies = copies.select(*docs.columns, F.explode("_places").alias("_place"))
-    ordered = copies.orderBy("_place", "doc_id")
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    places = mix_plan(rows, **plan).where("copies > 0").select("_row", F.explode("positions").alias("_place"))
+    columns = [name for name in docs.columns if name != "position"]
+    ordered = rows.join(places, "_row").orderBy("_place", "doc_id", "_row")
     # Ids rise with the partition and the row in it, which follow the order just made.
-    return ordered.select(*docs.columns, F.monotonically_increasing_id().alias("position"))
+    return ordered.select(*columns, F.monotonically_increasing_id().alias("position"))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def _shares(text: str | None) -> np.ndarray:
 
 
 def _with_views(docs: DataFrame) -> DataFrame:
-    """Add the vectors ``text_view`` and ``page_view``. Nulls count as empty or zero."""
+    """Add ``text_values`` (floats) and the vector ``page_view``. Nulls count as empty or zero."""
 
     @F.pandas_udf("array<float>")
     def shares(texts: pd.Series) -> pd.Series:
@@ -47,10 +47,14 @@ def _with_views(docs: DataFrame) -> DataFrame:
     return (
         hasher.transform(page)
         .drop("_source", "_lang", "_size")
-        .withColumn("text_view", array_to_vector(shares("text")))
+        .withColumn("text_values", shares("text"))
     )
 
 
+def _with_text_view(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text_view", array_to_vector("text_values"))
+
+
 def _margin(model, scored: DataFrame, view: str) -> DataFrame:
     """Add ``<view>_margin``: the model's log odds of good quality."""
     raw = model.setFeaturesCol(f"{view}_view").setRawPredictionCol("_raw").setProbabilityCol("").setPredictionCol("")
@@ -61,37 +65,30 @@ def score_quality(
     docs: DataFrame,
     labels: DataFrame,
     most_labelled: int = 10_000,
-    most_unlabelled: int = 10_000,
     rounds: int = 3,
     sure: float = 0.98,
 ) -> DataFrame:
     """Add ``quality`` (probability of good quality) and ``kept`` (at least one half) to all rows of ``docs``.
 
-    ``docs`` has ``doc_id, text, source, lang, n_chars``; ``labels`` has ``doc_id`` and ``quality`` 0 or 1. The
-    classifiers are fitted on samples of at most ``most_labelled`` and ``most_unlabelled``
-    documents, drawn by a hash of the id. One in five labelled ones calibrates. Pseudo-labels need a
-    probability of ``sure``. Where the labels do not show both kinds, nothing can be learnt: ``quality`` is then
-    null and every document is kept.
+    ``docs`` has ``doc_id, text, source, lang, n_chars``; ``labels`` has ``doc_id`` and ``quality`` 0 or 1. At most
+    ``most_labelled`` labels are used, drawn by a hash of the id, and one in five of them calibrates. All other
+    documents are scored in every round, and each one with a probability of ``sure`` teaches the other view. Where
+    the labels do not show both kinds, nothing can be learnt: ``quality`` is then null and every document is kept.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     turn = F.xxhash64("doc_id")
     drawn = known.orderBy(turn, "doc_id").limit(most_labelled)
-    others = docs.select("doc_id").join(known, "doc_id", "left_anti").distinct()
-    pool = others.orderBy(turn, "doc_id").limit(most_unlabelled).withColumn("label", F.lit(None).cast("double"))
-    chosen = docs.select("doc_id", "text", "source", "lang", "n_chars").join(
-        F.broadcast(drawn.unionByName(pool)), "doc_id"
-    )
-    # The sample has a bounded size, so one partition holds it, and each step of fitting is one short task.
-    sample = stored(
-        _with_views(chosen)
-        .select(
-            "text_view",
-            "page_view",
-            "label",
-            (F.col("label").isNotNull() & (F.pmod(turn, F.lit(5)) == 0)).alias("calibrates"),
-            *(F.col("label").alias(f"{view}_label") for view in VIEWS),
+    chosen = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(drawn), "doc_id", "left")
+    sample = _with_text_view(
+        stored(
+            _with_views(chosen).select(
+                "text_values",
+                "page_view",
+                "label",
+                (F.col("label").isNotNull() & (F.pmod(turn, F.lit(5)) == 0)).alias("calibrates"),
+                *(F.col("label").alias(f"{view}_label") for view in VIEWS),
+            )
         )
-        .repartition(1)
     )
     kinds = sample.where("label is not null").groupBy("calibrates").agg(F.countDistinct("label")).collect()
     if [row[1] for row in kinds] != [2, 2]:
@@ -115,13 +112,13 @@ def score_quality(
                 )
                 for view, other in (VIEWS, VIEWS[::-1])
             }
-            sample = stored(sample.withColumns(taught).drop("text_margin", "page_margin"))
+            sample = _with_text_view(stored(sample.withColumns(taught).drop("text_view", "text_margin", "page_margin")))
 
     both = array_to_vector(F.array("text_margin", "page_margin"))
     combined = LogisticRegression(featuresCol="both_view", labelCol="label", regParam=1e-4).fit(
         sample.where("calibrates").withColumn("both_view", both)
     )
-    scored = _with_views(docs)
+    scored = _with_text_view(_with_views(docs))
     for view in VIEWS:
         scored = _margin(models[view], scored, view)
     scored = _margin(combined, scored.withColumn("both_view", both), "both")
@@ -130,8 +127,10 @@ def score_quality(
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier rejects, columns as they were."""
-    return score_quality(docs, labels).where("kept").select(*docs.columns)
+    """``docs`` without those that the classifier rejects. All columns stay as they were, whatever their names."""
+    read_by = ("doc_id", "text", "source", "lang", "n_chars")
+    own = docs.toDF(*(name if name in read_by else f"_own_{name}" for name in docs.columns))
+    return score_quality(own, labels).where("kept").select(*own.columns).toDF(*docs.columns)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

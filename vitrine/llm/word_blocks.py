@@ -19,20 +19,13 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
 from vitrine.llm.storage import partitions, stored
 
-BLOCK_SCHEMA = (
-    "block long, bucket int, doc_ids array<long>, sizes binary, codes binary, words binary, counts binary"
-)
-_ARROW = pa.schema(
-    [
-        ("block", pa.int64()),
-        ("bucket", pa.int32()),
-        ("doc_ids", pa.list_(pa.int64())),
-        *((name, pa.binary()) for name in ("sizes", "codes", "words", "counts")),
-    ]
-)
+PACKED = ("sizes", "codes", "words", "counts")
+#: A block is also closed at this many documents, so that empty texts fill it too.
+BLOCK_DOCS = 1_000_000
 #: Ends a word in a packed list. This byte is never part of UTF-8 text.
 _END = b"\xff"
 
@@ -68,12 +61,12 @@ class _Block:
     def __init__(self) -> None:
         self.dictionary: defaultdict[str | bytes, int] = defaultdict()
         self.dictionary.default_factory = self.dictionary.__len__
-        self.ids: list[int | None] = []
+        self.ids: list = []
         self.codes: list[np.ndarray] = []
         self.counted: list[bool] = []
         self.chars = 0
 
-    def add(self, doc_id: int | None, counted: bool, words: list[str] | list[bytes], chars: int) -> None:
+    def add(self, doc_id: object, counted: bool, words: list[str] | list[bytes], chars: int) -> None:
         self.ids.append(doc_id)
         self.counted.append(counted)
         self.codes.append(np.fromiter(map(self.dictionary.__getitem__, words), np.uint32, len(words)))
@@ -120,10 +113,13 @@ def split_blocks(
     ``split`` gives the words of a text, as strings or UTF-8. A null text is empty. One row of each block, with
     no bucket, lists its documents and their words' codes. The others each hold the part of its
     dictionary that falls into a bucket, with the words' uses in documents where ``counted`` is true.
-    Documents keep their place, so repeated and null ids do no harm. Memory is bounded by a block and
-    the longest text.
+    Documents keep their place, so repeated and null ids do no harm, and ``doc_id`` may be of any type. Memory is bounded by a
+    block and the longest text.
     """
-    buckets = partitions(docs.sparkSession)
+    buckets, id_type = partitions(docs.sparkSession), docs.schema["doc_id"].dataType
+    columns = [("block", pa.int64()), ("bucket", pa.int32()), ("doc_ids", pa.list_(to_arrow_type(id_type)))]
+    arrow = pa.schema([*columns, *((name, pa.binary()) for name in PACKED)])
+    schema = f"block long, bucket int, doc_ids array<{id_type.simpleString()}>" + "".join(f", {n} binary" for n in PACKED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, block = TaskContext.get().partitionId() << 32, _Block()
@@ -131,13 +127,13 @@ def split_blocks(
             for doc_id, text, counted in zip(batch[0].to_pylist(), batch[1], batch[2].to_pylist()):
                 text = text.as_py() or ""
                 block.add(doc_id, bool(counted), split(text), len(text))
-                if block.chars >= block_chars:
-                    yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets, extra)), _ARROW)
+                if block.chars >= block_chars or len(block.ids) >= BLOCK_DOCS:
+                    yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets, extra)), arrow)
                     number, block = number + 1, _Block()
         if block.ids:
-            yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets, extra)), _ARROW)
+            yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets, extra)), arrow)
 
-    return stored(docs.select("doc_id", "text", "counted").mapInArrow(run, BLOCK_SCHEMA), by="block")
+    return stored(docs.select("doc_id", "text", "counted").mapInArrow(run, schema), by="block")
 
 
 def dictionaries(blocks: DataFrame) -> DataFrame:
