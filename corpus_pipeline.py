@@ -33,16 +33,19 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of every document in training order: ``position, doc_id, n_tokens, ids``.
+    """Token ids of every document in training order: ``position, doc_id, n_tokens, ids, decoded_sha256``.
 
-    The encoder regroups rows, so they are encoded under their position, which no two share, and sorted by it after.
+    The ids are decoded again, and ``decoded_sha256`` is the digest of the bytes they give. The encoder regroups rows, so
+    ids are dealt once more, to the partition that their position names, and sorted there.
     """
-    encoded = bpe.encode(docs.select(F.col("position").alias("doc_id"), "text"), bpe.ranks_file())
+    keyed = docs.select(F.struct("position", "doc_id").alias("doc_id"), "text")
+    part = F.shiftright("position", 33).cast("int")
+    last = docs.agg(F.max(part)).first()[0] or 0
     return (
-        encoded.withColumnRenamed("doc_id", "position")
-        .join(docs.select("position", "doc_id"), "position")
-        .select("position", "doc_id", "n_tokens", "ids")
-        .orderBy("position")
+        bpe.encode(keyed, bpe.ranks_file(), and_decode=True)
+        .select("doc_id.*", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+        .repartitionById(last + 1, part)
+        .sortWithinPartitions("position")
     )
 
 
@@ -51,7 +54,7 @@ STAGES = [
     ("exact dedup", drop_copies),
     ("n-gram Jaccard join", drop_near_copies),
     ("mixing sources to target weights", mix),
-    ("byte-level BPE encoding", tokenise),
+    ("byte-level BPE encoding and decoding", tokenise),
 ]
 
 
