@@ -45,6 +45,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` with all it holds. Only for files and folders that the caller made itself."""
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file (build metadata) on the path's file system."""
     fs, p = _hadoop_path(spark, path)
