@@ -55,3 +55,20 @@ def test_stream_reactions_equal_batch(spark, split_dir):
         )
     )
     assert _same(_restarted(spark, jobs.stream_reaction_state, split_dir), batch)
+
+
+def test_streamed_feeds_do_not_depend_on_batches_or_restarts(spark, split_dir):
+    columns = ["request_id", "position", "product_id", "rule"]
+    whole = jobs.stream_feed(spark, split_dir).select(*columns)
+    requests = pq.read_table(os.path.join(split_dir, "feed_requests.parquet"))
+    parts = tempfile.mkdtemp(prefix="vitrine-stream-in-", dir="/tmp")
+    for name in os.listdir(split_dir):
+        if name != "feed_requests.parquet":
+            os.symlink(os.path.join(split_dir, name), os.path.join(parts, name))
+    half = requests.num_rows // 2
+    pq.write_table(requests.slice(0, half), os.path.join(parts, "feed_requests-000.parquet"))
+    pq.write_table(requests.slice(half), os.path.join(parts, "feed_requests-001.parquet"))
+    root = tempfile.mkdtemp(prefix="vitrine-stream-state-", dir="/tmp")
+    jobs.stream_feed(spark, parts, state_dir=root, files_per_trigger=1, stop_after=1)
+    again = jobs.stream_feed(spark, parts, state_dir=root, files_per_trigger=1).select(*columns)
+    assert _same(whole, again)

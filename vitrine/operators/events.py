@@ -154,10 +154,16 @@ def active_items(toggles: DataFrame, log: str) -> DataFrame:
     )
 
 
-def latest_toggles(toggles: DataFrame, log: str) -> DataFrame:
-    """Latest toggle per (actor, product), tombstones included (state for streams)."""
+def active_periods(toggles: DataFrame, log: str) -> DataFrame:
+    """When each (actor, product) was active: from ``event_timestamp`` until the next toggle at ``ended_at`` (null: until now)."""
     rows = first_arrival(valid_rows(toggles, log)).withColumn("actor_key", actor_key())
-    return rows.filter(F.col("actor_key").isNotNull())
+    following = Window.partitionBy("actor_key", "product_id").orderBy("event_timestamp", "seq")
+    return (
+        rows.filter(F.col("actor_key").isNotNull())
+        .withColumn("ended_at", F.lead("event_timestamp").over(following))
+        .filter("is_active")
+        .select("actor_key", "product_id", "event_id", "event_timestamp", "ended_at")
+    )
 
 
 def enrich_snapshots(likes: DataFrame, saves: DataFrame, products: DataFrame) -> DataFrame:

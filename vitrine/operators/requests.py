@@ -16,6 +16,8 @@ from vitrine.functions.vectors import l2_normalize, squared_norm
 from vitrine.operators.events import (
     RECENT_EVENTS_LIMIT,
     VIEW_EVENT_TYPES,
+    active_items,
+    active_periods,
     first_arrival,
     valid_rows,
 )
@@ -101,9 +103,33 @@ def stored_events(session_events: DataFrame) -> DataFrame:
     return first_arrival(valid_rows(session_events, "session_events"))
 
 
+def _events_by_arrival(requests: DataFrame, store: DataFrame) -> DataFrame:
+    """The newest ``_n`` stored events of each request's session, at or before its ``created_at``.
+
+    Events are numbered by time in their session, and a running count over events and requests together
+    says how many a request may see. Its events are then found by number, so a session with
+    many of both never pairs all of them.
+    """
+    ordered = Window.partitionBy("session_id").orderBy("event_timestamp", "seq")
+    numbered = store.drop("request_id").withColumn("_pos", F.row_number().over(ordered))
+    times = store.select(
+        "session_id", F.col("event_timestamp").alias("_at"), F.lit(None).cast("string").alias("request_id"),
+        F.lit(None).cast("int").alias("_n"),
+    ).unionByName(requests.select("session_id", F.col("created_at").alias("_at"), "request_id", "_n"))
+    # Events sort before the requests of the same moment, since null ids come first.
+    so_far = Window.partitionBy("session_id").orderBy("_at", "request_id").rowsBetween(Window.unboundedPreceding, 0)
+    seen = times.withColumn("_seen", F.count_if(F.col("request_id").isNull()).over(so_far)).where(
+        "request_id is not null and _seen > 0"
+    )
+    first = F.greatest(F.col("_seen") - F.col("_n") + 1, F.lit(1))
+    return seen.select(
+        "request_id", "session_id", F.explode(F.sequence(first, F.col("_seen"))).alias("_pos")
+    ).join(numbered, ["session_id", "_pos"])
+
+
 def hydrate(context: DataFrame, session_events: DataFrame, likes: DataFrame,
-            saves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Attach behaviour to each request.
+            saves: DataFrame, as_of: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Attach behaviour to each request: all that is stored, or with ``as_of`` what had happened by its ``created_at``.
 
     Returns ``(behaviour, summary)``. ``behaviour`` is long:
     ``request_id, kind ('event'|'like'|'save'), list_pos, event_id,
@@ -121,6 +147,7 @@ def hydrate(context: DataFrame, session_events: DataFrame, likes: DataFrame,
         "request_id",
         "session_id",
         "user_id",
+        "created_at",
         F.coalesce(F.col("max_recent_events"), F.lit(RECENT_EVENTS_LIMIT)).alias("_n"),
     ).join(inline_reqs, "request_id", "left")
     stored_reqs = ctx.filter(F.col("_inline").isNull() & F.col("session_id").isNotNull())
@@ -133,28 +160,34 @@ def hydrate(context: DataFrame, session_events: DataFrame, likes: DataFrame,
             Window.partitionBy("session_id").orderBy(F.col("event_timestamp").desc(), F.col("seq").desc())
         ),
     ).filter(F.col("_pos") <= 50)
-    stored = (
-        stored_reqs.select("request_id", "session_id", "_n")
-        .join(per_session, "session_id")
-        .filter(F.col("_pos") <= F.col("_n"))
-        .select("request_id", "event_id", "event_type", "product_id", "event_timestamp", "seq")
+    if as_of:
+        stored = _events_by_arrival(stored_reqs, store)
+    else:
+        stored = (
+            stored_reqs.select("request_id", "session_id", "_n")
+            .join(per_session, "session_id")
+            .filter(F.col("_pos") <= F.col("_n"))
+        )
+    events = inline.unionByName(
+        stored.select("request_id", "event_id", "event_type", "product_id", "event_timestamp", "seq")
     )
-    events = inline.unionByName(stored)
     w_ev = Window.partitionBy("request_id").orderBy(F.col("event_timestamp").desc(), F.col("seq").desc())
     events = events.withColumn("list_pos", F.row_number().over(w_ev)).withColumn("kind", F.lit("event"))
 
-    from vitrine.operators.events import active_items
-
     actors = stored_reqs.select(
         "request_id",
+        "created_at",
         F.when(F.col("user_id").isNotNull(), F.concat(F.lit("user:"), F.col("user_id")))
         .otherwise(F.concat(F.lit("session:"), F.col("session_id")))
         .alias("actor_key"),
     )
 
     def toggles(df: DataFrame, log: str, kind: str) -> DataFrame:
-        act = active_items(df, log)
-        rows = actors.join(act, "actor_key").select(
+        act = active_periods(df, log) if as_of else active_items(df, log)
+        held = actors.join(act, "actor_key")
+        if as_of:
+            held = held.where("event_timestamp <= created_at and (ended_at is null or ended_at > created_at)")
+        rows = held.select(
             "request_id", "event_id", F.lit(None).cast("string").alias("event_type"),
             "product_id", "event_timestamp", F.lit(None).cast("bigint").alias("seq"),
         )

@@ -140,6 +140,43 @@ class FeedInputs(Inputs):
         return keep(supporting_reasons(keep(primary_reason(attributed))))
 
 
+class ArrivalInputs(FeedInputs):
+    """Serve some requests, each from the behaviour known at its ``created_at``.
+
+    What doesn't depend on the requests comes from ``shared`` and is prepared once for many batches.
+    """
+
+    def __init__(self, shared: FeedInputs, requests: DataFrame):
+        super().__init__(shared.spark, shared.source_dir)
+        self.shared, self.requests = shared, requests
+
+    def raw(self, table: str) -> DataFrame:
+        return self.requests if table == "feed_requests" else super().raw(table)
+
+    @property
+    def products(self) -> DataFrame:
+        return self.shared.products
+
+    @property
+    def fused(self) -> DataFrame:
+        return self.shared.fused
+
+    @property
+    def popular(self) -> DataFrame:
+        return self.shared.popular
+
+    @property
+    def search_index(self) -> se.SearchIndex:
+        return self.shared.search_index
+
+    @cached_property
+    def hydration(self) -> tuple[DataFrame, DataFrame]:
+        behaviour, summary = rq.hydrate(
+            self.context, self.raw("session_events"), self.raw("like_events"), self.raw("save_events"), as_of=True
+        )
+        return keep(behaviour), keep(summary)
+
+
 def _fi(spark: SparkSession, source_dir: str) -> FeedInputs:
     return FeedInputs(spark, source_dir)
 
