@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import cut
+
 POPULARITY_LABEL = "global_popularity"
 
 
@@ -46,7 +48,8 @@ def dense_index(ids: DataFrame, col: str, out_col: str, partitions: int | None =
     """Number the distinct values of ``col`` from 0 in ascending order."""
     spark = ids.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = (
+    # Ranges come from a sample, so they are drawn once and stored: both uses below see the same ones.
+    parts = cut(
         ids.select(col)
         .distinct()
         .repartitionByRange(n, col)

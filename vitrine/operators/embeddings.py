@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions import png
 from vitrine.functions.text import clean_text, dedup_join, strip
 from vitrine.functions.vectors import is_zero, l2_normalize, weighted_sum
 
@@ -135,6 +136,43 @@ def hashing_text_encoder_factory(dim: int = 32, seed: int = 0) -> EncoderFactory
     return factory
 
 
+IMAGE_GRID = 4
+
+
+def colour_grid(pixels: np.ndarray, cells: int = IMAGE_GRID) -> np.ndarray:
+    """Mean red, green and blue of each cell of a ``cells`` x ``cells`` grid over a picture, along the rows."""
+    height, width = pixels.shape[:2]
+    cell = (np.arange(height) * cells // height * cells)[:, None] + np.arange(width) * cells // width
+    held = np.maximum(np.bincount(cell.ravel(), minlength=cells * cells), 1)
+    means = [np.bincount(cell.ravel(), pixels[:, :, c].ravel(), cells * cells) / held for c in range(3)]
+    return np.stack(means, axis=1).ravel()
+
+
+def colour_grid_encoder_factory() -> EncoderFactory:
+    """A model-free image encoder: the colours of a coarse grid. A damaged picture raises."""
+    return lambda: lambda files: np.stack([colour_grid(png.decode(data)) for data in files])
+
+
+def embed_images(products: DataFrame, images: DataFrame, encoder_factory: EncoderFactory, dim: int,
+                 batch_size: int = 32) -> DataFrame:
+    """``product_id, status, embedding`` of every product's image file.
+
+    ``images`` has ``path`` and ``content``; a product's file is the one at exactly its ``image_path``. ``status`` is 'no_image'
+    without a path, 'missing' without a file, 'unreadable' if the encoder can't read the file, else 'encoded'. All but
+    the last have a zero vector.
+    """
+    files = images.dropDuplicates(["path"]).select(F.col("path").alias("image_path"), "content", F.lit(True).alias("found"))
+    asked = products.select("product_id", "image_path").join(files, "image_path", "left")
+    encoded = encode(asked, "content", encoder_factory, dim, batch_size, keep=("product_id", "image_path", "found"))
+    status = (
+        F.when(F.col("image_path").isNull(), "no_image")
+        .when(F.col("found").isNull(), "missing")
+        .when(F.col("status") == "encoded", "encoded")
+        .otherwise("unreadable")
+    )
+    return encoded.select("product_id", status.alias("status"), "embedding")
+
+
 def fuse_embeddings(
     article_vectors: DataFrame,
     products: DataFrame,

@@ -1,14 +1,12 @@
 """Exact and approximate inner-product top-k between two vector tables.
 
-Design: both sides are cut into blocks. A block pair is scored as one dense
-matrix product in an Arrow-batched pandas function, which keeps only the
-top-k per query of that block (never all pairs); a per-query window then
-merges the block winners. Exclusions (the anchor itself, seen or recent
-products) are applied inside the block, before the cut, so every query still
-gets its full k.
-
-Exact search scores every item block for every query block. The approximate
-variant clusters items with k-means and scores each query only against the
+Exact search keeps the items in the tasks, in slices of bounded size, and streams the
+queries past them. Items lie in blocks by the length of their vectors, longest first, and a block is scored
+as one matrix product. A query is done when the next block's vectors are too short to reach its top-k.
+Exclusions (the anchor itself, seen or recent products) are applied before the cut, so every query still
+gets its full k. Neither queries nor items are copied in a shuffle.
+
+The approximate variant clusters items with k-means and scores each query only against the
 items of its nearest clusters (an inverted-file index); the scores it returns
 are still exact inner products.
 
@@ -19,17 +17,23 @@ ascending, so results do not depend on partitioning or floating-point noise.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCORE_DECIMALS = 9
 # Block sizes bound the memory of one matrix product (queries x items x 8 B).
-QUERY_BLOCK_ROWS = 2048
+QUERY_BLOCK_ROWS = 512
 ITEM_BLOCK_ROWS = 8192
+# Bytes of items that a task holds at a time.
+ITEM_SLICE_BYTES = 64 << 20
+_HITS = "query_key string, rank int, product_id string, score double"
 
 _HIT_SCHEMA = T.StructType(
     [
@@ -106,34 +110,113 @@ def _blocks(n: int, per_block: int) -> int:
     return max(1, math.ceil(n / per_block))
 
 
-def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str = "query_key") -> DataFrame:
+class _Items:
+    """Items of one slice, longest vectors first, in blocks."""
+
+    def __init__(self, ids: list[str], vectors: np.ndarray):
+        norms = np.linalg.norm(vectors.astype(np.float64), axis=1)
+        order = np.argsort(-norms, kind="stable")
+        self.ids = np.array(ids, dtype=object)[order]
+        self.vectors, self.norms = vectors[order], norms[order]
+        self.name_order = np.empty(len(order), np.int64)
+        self.name_order[np.argsort(self.ids, kind="stable")] = np.arange(len(order))
+        self.place: dict[str, int] | None = None
+
+    def excluded(self, names) -> list[int]:
+        if self.place is None:
+            self.place = {name: at for at, name in enumerate(self.ids)}
+        return [self.place[name] for name in names if name in self.place]
+
+    def top(self, queries: np.ndarray, excludes: list, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and scores of each query's best ``k`` items.
+
+        No score exceeds the product of both norms. A block is thus skipped by every query whose
+        ``k``-th score its longest vector can't reach.
+        """
+        lengths = np.linalg.norm(queries, axis=1)
+        barred = [np.array(self.excluded(names) if names is not None else [], np.int64) for names in excludes]
+        best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+        least = np.full(len(queries), -np.inf)
+        for start in range(0, len(self.ids), ITEM_BLOCK_ROWS):
+            reach = lengths * self.norms[start]
+            open_ = np.flatnonzero(~(reach + 10.0**-SCORE_DECIMALS * (1 + reach) < least))
+            if not len(open_):
+                break
+            block = self.vectors[start : start + ITEM_BLOCK_ROWS].astype(np.float64)
+            scores = np.round(queries[open_] @ block.T, SCORE_DECIMALS)
+            for query, row in zip(open_, scores):
+                out = barred[query]
+                if len(out):
+                    row[out[(out >= start) & (out < start + len(block))] - start] = -np.inf
+                found = np.flatnonzero((row >= least[query]) & (row > -np.inf))
+                if len(found) > k:
+                    bar = np.partition(row[found], len(found) - k)[len(found) - k]
+                    found = found[row[found] >= bar]
+                places = np.concatenate([best[query][0], found + start])
+                values = np.concatenate([best[query][1], row[found]])
+                order = np.lexsort((self.name_order[places], -values))[:k]
+                best[query] = places[order], values[order]
+                if len(order) == k:
+                    least[query] = values[order[-1]]
+        return best
+
+
+def _scan(items: Broadcast, k: int):
+    """Stream queries past the items that a task holds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = items.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, QUERY_BLOCK_ROWS):
+                part = batch.slice(start, QUERY_BLOCK_ROWS)
+                keys = part["query_key"].to_pylist()
+                vectors = np.array(part["embedding"].to_pylist(), np.float64)
+                best = held.top(vectors, part["exclude"].to_pylist(), k)
+                sizes = [len(places) for places, _ in best]
+                places = np.concatenate([places for places, _ in best])
+                yield pa.record_batch(
+                    {
+                        "query_key": pa.array(np.repeat(np.array(keys, object), sizes), pa.string()),
+                        "rank": pa.array(np.concatenate([np.arange(1, n + 1) for n in sizes]), pa.int32()),
+                        "product_id": pa.array(held.ids[places], pa.string()),
+                        "score": pa.array(np.concatenate([scores for _, scores in best]), pa.float64()),
+                    }
+                )
+
+    return run
+
+
+def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str = "query_key",
+             slice_bytes: int = ITEM_SLICE_BYTES) -> DataFrame:
     """Exact top-k items per query by inner product.
 
-    ``queries``: ``query_key`` (any type castable to string), ``embedding``
+    ``queries``: ``query_key`` (unique, any type castable to string), ``embedding``
     and optionally ``exclude array<string>`` of product ids the query must
-    never return. ``items``: ``product_id``, ``embedding``.
+    never return. ``items``: ``product_id``, ``embedding``, all of one length.
     Returns ``query_key, rank, product_id, score``.
+
+    Items are sent to the tasks in slices of at most about ``slice_bytes``, and queries stay where they are. Only if there are
+    several slices are their winners, ``k`` a query and slice, merged in a shuffle.
     """
+    spark = queries.sparkSession
     q = _fresh(queries, query_key)
+    if "exclude" not in q.columns:
+        q = q.withColumn("exclude", F.lit(None).cast("array<string>"))
     it = items.select(F.col("product_id").alias("product_id"), F.col("embedding").alias("embedding"))
-    n_items = it.count()
-    n_queries = q.count()
-    if n_items == 0 or n_queries == 0:
-        return _empty_hits(queries.sparkSession)
-    nb = _blocks(n_items, ITEM_BLOCK_ROWS)
-    nq = _blocks(n_queries, QUERY_BLOCK_ROWS)
-    q = q.withColumn("q_block", F.pmod(F.xxhash64("query_key"), F.lit(nq))).withColumn(
-        "i_block", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
-    )
-    it = it.withColumn("i_block", F.pmod(F.xxhash64("product_id"), F.lit(nb))).withColumn(
-        "q_block", F.explode(F.sequence(F.lit(0), F.lit(nq - 1)))
-    )
-    hits = (
-        q.groupBy("q_block", "i_block")
-        .cogroup(it.groupBy("q_block", "i_block"))
-        .applyInPandas(_block_topk(k), _HIT_SCHEMA)
-    )
-    return _rank(hits, k).select("query_key", "rank", "product_id", "score")
+    size = it.agg(F.sum(F.size("embedding") * 8 + F.length("product_id") + 60)).first()[0]
+    if not size:
+        return _empty_hits(spark)
+    slices = _blocks(size, slice_bytes)
+    dealt = q.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hits = None
+    for number in range(slices):
+        table = it.where(F.pmod(F.xxhash64("product_id"), F.lit(slices)) == number).toArrow()
+        if not table.num_rows:
+            continue
+        held = _Items(table["product_id"].to_pylist(), np.array(table["embedding"].to_pylist(), np.float64))
+        found = dealt.mapInArrow(_scan(spark.sparkContext.broadcast(held), k), _HITS)
+        hits = found if hits is None else hits.unionByName(found)
+    return hits if slices == 1 else _rank(hits.drop("rank"), k).select("query_key", "rank", "product_id", "score")
 
 
 def ivf_knn_join(

@@ -7,11 +7,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.operators import cleaning, split
 from vitrine.plans.context import Inputs
 from vitrine.session import write_text
-from vitrine.sources.tables import REQUIRED_COLUMNS, table_path, write_table
+from vitrine.sources.tables import REQUIRED_COLUMNS, read_written, table_path, write_table
 
 
 def validate_raw_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def build_interactions(spark: SparkSession, source_dir: str, output_dir: str | N
         write_table(
             inter.withColumn("month", F.date_format("t_dat", "yyyy-MM")), path, ["month"]
         )
-        return spark.read.parquet(path).drop("month").select(*cleaning.INTERACTION_COLUMNS)
+        schema = T.StructType([*inter.schema.fields, T.StructField("month", T.StringType())])
+        return read_written(spark, path, cleaning.INTERACTION_COLUMNS, schema)
     return inter
 
 

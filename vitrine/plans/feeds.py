@@ -11,9 +11,10 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import strip
 from vitrine.operators import events as ev
 from vitrine.operators import requests as rq
 from vitrine.operators import search as se
@@ -21,6 +22,7 @@ from vitrine.operators.collaborative import popularity_candidates
 from vitrine.operators.content import anchor_neighbours, content_candidates
 from vitrine.operators.explain import primary_reason, source_attribution, supporting_reasons
 from vitrine.operators.ranking import (
+    POPULARITY_LABEL,
     SOURCES,
     blend,
     diversify,
@@ -29,6 +31,7 @@ from vitrine.operators.ranking import (
     resolve_strategy,
 )
 from vitrine.plans.context import Inputs, keep
+from vitrine.sources.releases import load_release, new_root
 from vitrine.sources.tables import write_table
 
 CANDIDATE_COLUMNS = ["request_id", "source", "source_rank", "product_id", "raw_score", "score_label"]
@@ -177,6 +180,39 @@ class ArrivalInputs(FeedInputs):
         return keep(behaviour), keep(summary)
 
 
+FACTOR_LABEL = "implicit_recommendation"
+
+
+class FactorInputs(FeedInputs):
+    """Feeds whose collaborative source ranks products by trained factors, as loaded from a release.
+
+    Customers that the model doesn't know keep the popular products.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, parts: dict[str, DataFrame]):
+        super().__init__(spark, source_dir)
+        self.parts = parts
+
+    @cached_property
+    def known_users(self) -> DataFrame:
+        return self.parts["user_factors"].select("user_id")
+
+    @cached_property
+    def collaborative(self) -> DataFrame:
+        from vitrine.plans.collaborative import factor_candidates
+
+        asked = self.context.filter(F.col("user_id").isNotNull())
+        personal = factor_candidates(
+            asked.join(self.known_users, "user_id", "left_semi"),
+            self.parts["user_factors"].withColumnRenamed("user_id", "id"),
+            self.parts["item_factors"].withColumnRenamed("product_id", "id"),
+            self.parts["purchase_edges"],
+            label=FACTOR_LABEL,
+        )
+        others = asked.join(self.known_users, "user_id", "left_anti")
+        return personal.unionByName(popularity_candidates(others, self.popular, 20))
+
+
 def _fi(spark: SparkSession, source_dir: str) -> FeedInputs:
     return FeedInputs(spark, source_dir)
 
@@ -325,17 +361,66 @@ EXPLAIN_COLUMNS = [
 ]
 
 
-def evidence(explained: DataFrame) -> DataFrame:
-    """Evidence struct of each explained item (attached when requested)."""
-    return explained.withColumn(
-        "evidence",
-        F.struct(
-            "blended_score", "base_score", "diversity_penalty", "type_repeat_count",
-            "group_repeat_count", "ordered_sources", "dominant_source", "dominant_weighted",
-            "meaningful_sources", *[F.col(f"norm_{s}") for s in SOURCES],
-            *[F.col(f"weighted_{s}") for s in SOURCES], "collaborative_label",
-        ),
+def evidence(explained: DataFrame, context: DataFrame) -> DataFrame:
+    """The facts behind each explained item: ``request_id, position, product_id, rule`` and one column for each fact.
+
+    ``context`` has the requests' resolved inputs with their hydrated behaviour.
+    """
+    facts = context.select(
+        "request_id",
+        "raw_query",
+        "raw_anchor",
+        "is_popularity",
+        (F.size("event_ids") + F.size("liked") + F.size("saved")).alias("session_signal_count"),
+    )
+
+    def dominant(kind: str) -> Column:
+        return F.coalesce(*(F.when(F.col("dominant_source") == s, F.col(f"{kind}_{s}")) for s in SOURCES))
+
+    return explained.join(facts, "request_id").select(
+        "request_id",
+        "position",
+        "product_id",
+        "rule",
+        "dominant_source",
+        dominant("raw").alias("dominant_raw_score"),
+        dominant("norm").alias("dominant_normalized_score"),
+        F.col("dominant_weighted").alias("dominant_weighted_score"),
+        F.col("sources").alias("contributing_sources"),
+        "meaningful_sources",
+        F.col("has_query").alias("query_present"),
+        F.col("raw_query").alias("query_text"),
+        F.col("query_text").alias("normalized_query"),
+        (F.col("session_signal_count") > 0).alias("session_context_used"),
+        "session_signal_count",
+        F.col("anchor_product_id").isNotNull().alias("anchor_product_used"),
+        F.col("raw_anchor").alias("anchor_product_id"),
+        F.col("is_popularity").alias("collaborative_is_popularity"),
+        F.size("sources").alias("source_count"),
+        (F.least(F.size("sources") - 1, F.lit(3)) / F.lit(3.0)).alias("multi_source_signal"),
+        "diversity_penalty",
+    )
+
+
+def request_evidence(fi: FeedInputs) -> DataFrame:
+    """Evidence for the items of requests that ask for it."""
+    asked = fi.full_context.filter("include_evidence")
+    raw = fi.validated.select("request_id", strip("query").alias("raw_query"), strip("anchor_product_id").alias("raw_anchor"))
+    # Personal products, where a request has any, are never mixed with popular ones.
+    personal = fi.candidates.where((F.col("source") == "collaborative") & (F.col("score_label") != POPULARITY_LABEL))
+    asked = asked.join(raw, "request_id").join(
+        personal.select("request_id", F.lit(True).alias("_personal")).distinct(), "request_id", "left"
+    ).withColumn("is_popularity", F.col("user_id").isNotNull() & F.col("_personal").isNull())
+    scores = fi.candidates.groupBy("request_id", "product_id").agg(
+        *(F.max(F.when(F.col("source") == s, F.col("raw_score"))).alias(f"raw_{s}") for s in SOURCES)
     )
+    explained = fi.explained.join(asked.select("request_id"), "request_id", "left_semi")
+    return evidence(explained.join(scores, ["request_id", "product_id"]), asked)
+
+
+def feed_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Machine-readable evidence behind each explanation, for requests that ask for it."""
+    return request_evidence(_fi(spark, source_dir))
 
 
 def explain_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -344,13 +429,12 @@ def explain_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def explain_feed_with_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Explained feed with an evidence struct for requests that ask for it."""
+    """Explained feed with an ``evidence`` struct, null for requests that don't ask for it."""
     fi = _fi(spark, source_dir)
-    ex = evidence(fi.explained).join(fi.context.select("request_id", "include_evidence"), "request_id")
-    return ex.select(
-        *EXPLAIN_COLUMNS,
-        F.when(F.col("include_evidence"), F.col("evidence")).alias("evidence"),
-    )
+    facts = request_evidence(fi)
+    own = [name for name in facts.columns if name not in EXPLAIN_COLUMNS]
+    packed = facts.select("request_id", "position", F.struct(*own).alias("evidence"))
+    return fi.explained.select(*EXPLAIN_COLUMNS).join(packed, ["request_id", "position"], "left")
 
 
 def _session_users(fi: FeedInputs) -> DataFrame:
@@ -432,6 +516,16 @@ def append_new(df: DataFrame, path: str, key: list[str]) -> int:
     return n
 
 
+def write_logs(fi: FeedInputs, log_dir: str) -> None:
+    """Append what serving leaves behind: rejected requests, inline events, the request log and the impressions."""
+    append_new(fi.validated.filter(~F.col("valid")).drop("valid"),
+               os.path.join(log_dir, "rejected_requests"), ["request_id"])
+    inline = ev.ingest(fi.raw("session_events")).filter(F.length("request_id") > 0)
+    append_new(inline, os.path.join(log_dir, "session_events"), ["event_id"])
+    append_new(request_log(fi), os.path.join(log_dir, "feed_requests"), ["request_id"])
+    append_new(impressions(fi), os.path.join(log_dir, "impressions"), ["event_id"])
+
+
 def serve_feeds(spark: SparkSession, source_dir: str, log_dir: str | None = None) -> DataFrame:
     """Serve every valid logged request; with ``log_dir``, write both logs idempotently.
 
@@ -440,10 +534,30 @@ def serve_feeds(spark: SparkSession, source_dir: str, log_dir: str | None = None
     """
     fi = _fi(spark, source_dir)
     if log_dir:
-        append_new(fi.validated.filter(~F.col("valid")).drop("valid"),
-                   os.path.join(log_dir, "rejected_requests"), ["request_id"])
-        inline = ev.ingest(fi.raw("session_events")).filter(F.length("request_id") > 0)
-        append_new(inline, os.path.join(log_dir, "session_events"), ["event_id"])
-        append_new(request_log(fi), os.path.join(log_dir, "feed_requests"), ["request_id"])
-        append_new(impressions(fi), os.path.join(log_dir, "impressions"), ["event_id"])
+        write_logs(fi, log_dir)
     return fi.explained.select(*EXPLAIN_COLUMNS)
+
+
+def serve_with_factors(fi: FactorInputs, log_dir: str | None = None) -> DataFrame:
+    """The explained feed with each item's ``sources`` and the request's ``collaborative_label``."""
+    if log_dir:
+        write_logs(fi, log_dir)
+    label = F.when(F.col("_known"), FACTOR_LABEL).when(F.col("user_id").isNotNull(), POPULARITY_LABEL)
+    labels = fi.context.select("request_id", "user_id").join(
+        fi.known_users.withColumn("_known", F.lit(True)), "user_id", "left"
+    ).select("request_id", label.alias("collaborative_label"))
+    return fi.explained.select(*EXPLAIN_COLUMNS, "sources").join(labels, "request_id")
+
+
+def serve_feeds_with_factors(spark: SparkSession, source_dir: str, release_dir: str | None = None,
+                             log_dir: str | None = None) -> DataFrame:
+    """Serve every valid request from saved factors: personal products for known customers, popular ones for others.
+
+    ``release_dir`` names releases of factors to serve from. Without it the factors are trained on the training
+    purchases first and saved as a release. Logs go to ``log_dir``, or else to the shared checkpoint folder.
+    """
+    from vitrine.plans.artifacts import release_factors
+
+    root = release_dir or release_factors(spark, source_dir)
+    fi = FactorInputs(spark, source_dir, load_release(spark, root).parts)
+    return serve_with_factors(fi, log_dir or new_root(spark, "feed-logs"))

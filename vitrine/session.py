@@ -51,6 +51,18 @@ def remove_path(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of one small text file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file another name in one step."""
+    fs, p = _hadoop_path(spark, old)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file (build metadata) on the path's file system."""
     fs, p = _hadoop_path(spark, path)

@@ -150,6 +150,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("embedding", T.ArrayType(T.FloatType())),
     ),
     "image_files": _schema(("path", _S), ("modification_time", _TS), ("length", _L)),
+    "image_contents": _schema(("path", _S), ("content", T.BinaryType())),
 }
 SCHEMAS["save_events"] = SCHEMAS["like_events"]
 
