@@ -126,6 +126,18 @@ def ingest(new: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     return rows.select(*new.columns)
 
 
+STORED_LOGS = ["session_events", "search_events", "like_events", "save_events"]
+
+
+def storable(df: DataFrame, log: str) -> DataFrame:
+    """Stripped rows of any app log with ``valid``. A search needs its event, session, query and time."""
+    if log != "search_events":
+        return validate(df, log).drop("violations")
+    counted = F.coalesce(F.col("num_results") >= 0, F.lit(True))
+    filled = _present("event_id") & _present("session_id") & _present("query_text")
+    return strip_strings(df).withColumn("valid", filled & F.col("event_timestamp").isNotNull() & counted)
+
+
 def with_actor_key(logs: dict[str, DataFrame]) -> DataFrame:
     out = None
     for log in ("like_events", "save_events", "cart_events"):

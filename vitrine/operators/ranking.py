@@ -261,72 +261,71 @@ _DIVERSE_SCHEMA = T.StructType(
 )
 
 
-def _blank(value) -> bool:
-    return value is None or (isinstance(value, float) and np.isnan(value)) or not str(value).strip()
+#: Requests whose pools are reranked together in one batch.
+BATCH_REQUESTS = 1000
 
 
-def _codes(values) -> np.ndarray:
+def _codes(values: pd.Series) -> np.ndarray:
     """Integer code per non-blank value (stripped), -1 for blank or null."""
-    codes, seen = [], {}
-    for v in values:
-        if _blank(v):
-            codes.append(-1)
-        else:
-            codes.append(seen.setdefault(str(v).strip(), len(seen)))
-    return np.array(codes, dtype=np.int64)
+    text = values.str.strip()
+    return pd.factorize(text.where(text != ""))[0]
 
 
 def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy diversity for one request's pool (at most a few hundred rows)."""
-    pdf = pdf.sort_values("product_id", kind="stable").reset_index(drop=True)
-    n = len(pdf)
-    first = pdf.iloc[0]
-    top_n = int(first["apply_top_n"]) if pd.notna(first["apply_top_n"]) else 0
-    keep = min(n, int(first["reranked_k"]))
-    tp, gp, mp = float(first["type_penalty"]), float(first["group_penalty"]), float(first["max_penalty"])
-    base = pdf["base_score"].to_numpy(dtype=np.float64)
-    blended = pdf["blended_score"].to_numpy(dtype=np.float64)
-    tcode = _codes(pdf["product_type_name"])
-    gcode = _codes(pdf["product_group_name"])
-    tcount = np.zeros(max(tcode.max(initial=-1) + 2, 1), dtype=np.int64)
-    gcount = np.zeros(max(gcode.max(initial=-1) + 2, 1), dtype=np.int64)
-    id_rank = np.arange(n)  # rows are sorted by product_id
-    remaining = np.ones(n, dtype=bool)
-    out_idx = np.empty(keep, dtype=np.int64)
-    out_pen = np.zeros(keep)
-    out_t = np.zeros(keep, dtype=np.int32)
-    out_g = np.zeros(keep, dtype=np.int32)
-    greedy_steps = min(top_n, keep)
-    for pos in range(greedy_steps):
-        idx = np.nonzero(remaining)[0]
-        # Blank values carry code -1, which always reads the zero slot at the end.
-        t = np.where(tcode[idx] >= 0, tcount[tcode[idx]], 0)
-        g = np.where(gcode[idx] >= 0, gcount[gcode[idx]], 0)
-        pen = np.minimum(t * tp + g * gp, mp)
-        order = np.lexsort((id_rank[idx], -blended[idx], -base[idx], -(base[idx] - pen)))
-        j = order[0]
-        chosen = idx[j]
-        out_idx[pos], out_pen[pos], out_t[pos], out_g[pos] = chosen, pen[j], t[j], g[j]
-        remaining[chosen] = False
-        if tcode[chosen] >= 0:
-            tcount[tcode[chosen]] += 1
-        if gcode[chosen] >= 0:
-            gcount[gcode[chosen]] += 1
-    if keep > greedy_steps:
-        # Past apply_top_n there is no penalty: the rest is one sort.
-        idx = np.nonzero(remaining)[0]
-        order = np.lexsort((id_rank[idx], -blended[idx], -base[idx]))
-        out_idx[greedy_steps:] = idx[order[: keep - greedy_steps]]
-    chosen_rows = pdf.iloc[out_idx]
+    """Greedy diversity for the pools of many requests, one position of all of them at a time."""
+    pdf = pdf.assign(type_code=_codes(pdf["product_type_name"]), group_code=_codes(pdf["product_group_name"]))
+    # In this order, the first of several equally good items is the one to take.
+    pdf = pdf.sort_values(
+        ["request_id", "base_score", "blended_score", "product_id"], ascending=[True, False, False, True], kind="stable"
+    )
+    row = pd.factorize(pdf["request_id"])[0]
+    first = np.flatnonzero(np.diff(row, prepend=-1))
+    sizes = np.diff(first, append=len(row))
+    column = np.arange(len(row)) - np.repeat(first, sizes)
+    shape = (len(first), sizes.max())
+
+    def grid(name: str, empty: float, kind: type) -> np.ndarray:
+        out = np.full(shape, empty, kind)
+        out[row, column] = pdf[name].to_numpy()
+        return out
+
+    def setting(name: str, kind: type = np.float64) -> np.ndarray:
+        return pdf[name].fillna(0).to_numpy(kind)[first]
+
+    base = grid("base_score", -np.inf, np.float64)
+    kinds = [grid("type_code", -1, np.int64), grid("group_code", -1, np.int64)]
+    penalties = [setting("type_penalty")[:, None], setting("group_penalty")[:, None]]
+    most, keep = setting("max_penalty")[:, None], np.minimum(sizes, setting("reranked_k", np.int64))
+    steps = np.minimum(setting("apply_top_n", np.int64), keep)
+    # Blank values count in a last slot, which is never raised.
+    taken = [np.zeros((shape[0], codes.max(initial=-1) + 2), np.int64) for codes in kinds]
+    position, penalty = np.zeros(shape, np.int64), np.zeros(shape)
+    repeats = [np.zeros(shape, np.int64), np.zeros(shape, np.int64)]
+    for step in range(steps.max(initial=0)):
+        live = np.flatnonzero(steps > step)
+        held = [np.take_along_axis(count[live], codes[live], axis=1) for count, codes in zip(taken, kinds)]
+        cost = np.minimum(held[0] * penalties[0][live] + held[1] * penalties[1][live], most[live])
+        best = np.where(position[live] > 0, -np.inf, base[live] - cost).argmax(axis=1)
+        at = np.arange(len(live))
+        position[live, best], penalty[live, best] = step + 1, cost[at, best]
+        for count, codes, seen, repeat in zip(taken, kinds, held, repeats):
+            repeat[live, best] = seen[at, best]
+            code = codes[live, best]
+            count[live[code >= 0], code[code >= 0]] += 1
+    # Past apply_top_n there is no penalty, and the rest keeps its order.
+    rest = position == 0
+    position[rest] = (np.cumsum(rest, axis=1) + steps[:, None])[rest]
+    place = position[row, column]
+    chosen = place <= keep[row]
     return pd.DataFrame(
         {
-            "request_id": chosen_rows["request_id"].to_numpy(),
-            "product_id": chosen_rows["product_id"].to_numpy(),
-            "position": np.arange(1, keep + 1, dtype=np.int32),
-            "final_score": base[out_idx] - out_pen,
-            "diversity_penalty": out_pen,
-            "type_repeat_count": out_t,
-            "group_repeat_count": out_g,
+            "request_id": pdf["request_id"].to_numpy()[chosen],
+            "product_id": pdf["product_id"].to_numpy()[chosen],
+            "position": place[chosen].astype(np.int32),
+            "final_score": (base - penalty)[row, column][chosen],
+            "diversity_penalty": penalty[row, column][chosen],
+            "type_repeat_count": repeats[0][row, column][chosen].astype(np.int32),
+            "group_repeat_count": repeats[1][row, column][chosen].astype(np.int32),
         }
     )
 
@@ -335,10 +334,12 @@ def diversify(features: DataFrame, products: DataFrame) -> DataFrame:
     """Greedy diversity rerank per request, cut to ``reranked_k``.
 
     The greedy choice at each position depends on all earlier choices, so no
-    window can express it; each request's bounded pool is processed as one
-    pandas group, in parallel across requests.
+    window can express it. About ``BATCH_REQUESTS`` requests, each with its bounded pool,
+    go through it together.
     """
     cat = products.select("product_id", "product_type_name", "product_group_name")
+    requests = features.select("request_id").agg(F.approx_count_distinct("request_id")).first()[0]
+    batches = max(int(features.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-requests // BATCH_REQUESTS))
     inp = features.select(
         "request_id",
         "product_id",
@@ -349,8 +350,9 @@ def diversify(features: DataFrame, products: DataFrame) -> DataFrame:
         F.col("w_group_penalty").alias("group_penalty"),
         F.col("w_max_penalty").alias("max_penalty"),
         "reranked_k",
+        F.pmod(F.xxhash64("request_id"), F.lit(batches)).alias("batch"),
     ).join(cat, "product_id", "left")
-    ranked = inp.groupBy("request_id").applyInPandas(_greedy, _DIVERSE_SCHEMA)
+    ranked = inp.groupBy("batch").applyInPandas(_greedy, _DIVERSE_SCHEMA)
     keep = features.select(
         "request_id",
         "product_id",

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators import cleaning, split
-from vitrine.plans.context import Inputs
+from vitrine.plans.context import Inputs, keep
 from vitrine.session import write_text
+from vitrine.sources.releases import new_root
 from vitrine.sources.tables import REQUIRED_COLUMNS, read_written, table_path, write_table
 
 
@@ -73,6 +75,57 @@ def build_interactions(spark: SparkSession, source_dir: str, output_dir: str | N
     return inter
 
 
+def prepare_data(spark: SparkSession, source_dir: str, output_dir: str | None = None, validation_days: int = 7) -> DataFrame:
+    """Check the raw exports, then write products, users, purchases and both sides of the time split.
+
+    Returns each written table's rows, distinct users and products, and dates. ``summary.json`` keeps them with the purchases
+    dropped for each reason and the first day of the validation part. A failing step raises, and no later one runs.
+    Tables go to ``output_dir`` and replace those of an earlier run; without it, to the shared checkpoint folder.
+    """
+    output_dir = output_dir or new_root(spark, "prepared")
+    validate_raw_inputs(spark, source_dir)
+    inp = Inputs(spark, source_dir, validation_days)
+    tables = {}
+
+    def written(name: str, table: DataFrame, by_month: bool = False) -> DataFrame:
+        path, schema = os.path.join(output_dir, name), table.schema
+        if by_month:
+            table = table.withColumn("month", F.date_format("t_dat", "yyyy-MM"))
+        write_table(table, path, ["month"] if by_month else None)
+        tables[name] = read_written(spark, path, schema.fieldNames(), table.schema)
+        return tables[name]
+
+    written("products", inp.products)
+    written("users", inp.users)
+    interactions = written("interactions", inp.interactions, by_month=True)
+    cutoff = split.validation_cutoff(interactions, validation_days)
+    written("interactions_train", split.train_part(interactions, cutoff))
+    written("interactions_val", split.validation_part(interactions, cutoff))
+
+    def described(name: str, table: DataFrame) -> DataFrame:
+        def only(column: str, value: Column) -> Column:
+            return value if column in table.columns else F.lit(None)
+
+        return table.agg(
+            F.count("*").alias("rows"),
+            only("user_id", F.count_distinct("user_id")).cast("bigint").alias("distinct_users"),
+            only("product_id", F.count_distinct("product_id")).cast("bigint").alias("distinct_products"),
+            only("t_dat", F.min("t_dat")).cast("date").alias("first_date"),
+            only("t_dat", F.max("t_dat")).cast("date").alias("last_date"),
+        ).select(F.lit(name).alias("table_name"), "*")
+
+    summary = keep(reduce(DataFrame.unionByName, (described(*item) for item in tables.items())))
+    dropped = cleaning.interaction_drop_report(inp.raw("transactions"), inp.users, inp.products)
+    report = {
+        "validation_start": cutoff.isoformat(),
+        "validation_days": validation_days,
+        "tables": [row.asDict() for row in summary.collect()],
+        "purchases": [row.asDict() for row in dropped.collect()],
+    }
+    write_text(spark, os.path.join(output_dir, "summary.json"), json.dumps(report, default=str))
+    return summary
+
+
 def interaction_drop_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kept rows and rows dropped per first failing reason, with the kept date range."""
     inp = Inputs(spark, source_dir)

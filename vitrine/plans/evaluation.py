@@ -28,7 +28,7 @@ from vitrine.operators.ranking import (
     rerank_features,
     resolve_strategy,
 )
-from vitrine.plans.context import Inputs
+from vitrine.plans.context import Inputs, keep
 from vitrine.session import write_text
 
 
@@ -51,19 +51,28 @@ def _requests(histories: DataFrame, blended_k: int) -> DataFrame:
     )
 
 
-def model_free_pool(
-    inp: Inputs, requests: DataFrame, collaborative_k: int, content_k: int,
-    collaborative: DataFrame | None = None,
-) -> DataFrame:
-    """Blend of collaborative (popularity unless given) and anchor-neighbour candidates."""
-    if collaborative is None:
-        popular = inp.popular.filter(F.col("rank") <= collaborative_k)
-        collab = popularity_candidates(requests.select("request_id"), popular, collaborative_k)
-    else:
-        collab = collaborative
-    neighbours = anchor_neighbours(requests.select("anchor_product_id"), inp.fused, content_k)
-    content = content_candidates(requests, neighbours, content_k)
-    return blend(collab.unionByName(content), requests)
+def _by_anchor(requests: DataFrame) -> DataFrame:
+    """One request for each distinct anchor. All else is the same for every customer."""
+    return requests.drop("request_id", "user_id").dropDuplicates(["anchor_product_id"]).withColumn(
+        "request_id", F.col("anchor_product_id")
+    )
+
+
+def model_free_pool(inp: Inputs, requests: DataFrame, collaborative_k: int, content_k: int) -> DataFrame:
+    """Blend of popular products and anchor neighbours. The requests' ids are those of their anchors."""
+    popular = inp.popular.filter(F.col("rank") <= collaborative_k)
+    collab = popularity_candidates(requests.select("request_id"), popular, collaborative_k)
+    return blend(collab.unionByName(_anchor_content(inp, requests, content_k)), requests)
+
+
+def _anchor_content(inp: Inputs, requests: DataFrame, k: int) -> DataFrame:
+    return content_candidates(requests, anchor_neighbours(requests.select("anchor_product_id"), inp.fused, k), k)
+
+
+def _for_users(results: DataFrame, requests: DataFrame) -> DataFrame:
+    """Results of anchors, given to every request with that anchor."""
+    users = requests.select("request_id", "anchor_product_id")
+    return results.withColumnRenamed("request_id", "anchor_product_id").join(users, "anchor_product_id").drop("anchor_product_id")
 
 
 def _rank_with(inp: Inputs, pool: DataFrame, requests: DataFrame, strategy: DataFrame) -> DataFrame:
@@ -72,9 +81,13 @@ def _rank_with(inp: Inputs, pool: DataFrame, requests: DataFrame, strategy: Data
 
 
 def next_products_for_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Next ten products and the reason for each, for every customer with history."""
+    """Next ten products and the reason for each, for every holdout customer with history.
+
+    The feed depends on the customer's latest purchase alone, so it is made once for each distinct one.
+    """
     inp = Inputs(spark, source_dir)
-    requests = _requests(_histories(inp), blended_k=40)
+    users = keep(_requests(_histories(inp), blended_k=40))
+    requests = keep(_by_anchor(users))
     pool = model_free_pool(inp, requests, collaborative_k=20, content_k=12)
     strategy = resolve_strategy(
         requests.select(
@@ -84,9 +97,11 @@ def next_products_for_customers(spark: SparkSession, source_dir: str) -> DataFra
         )
     )
     ranked = _rank_with(inp, pool, requests, strategy)
-    explained = primary_reason(source_attribution(ranked.join(requests, "request_id")))
-    return explained.select(
-        "user_id", "position", "product_id", "final_score", "rule", "text"
+    explained = primary_reason(source_attribution(ranked.join(requests, "request_id"))).select(
+        "request_id", "position", "product_id", "final_score", "rule", "text"
+    )
+    return _for_users(explained, users).select(
+        F.col("request_id").alias("user_id"), "position", "product_id", "final_score", "rule", "text"
     )
 
 
@@ -121,16 +136,18 @@ def evaluation_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _pool_before_after(inp: Inputs, histories: DataFrame,
                        factors: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    requests = _requests(histories, blended_k=100)
-    collab = None
+    requests = keep(_requests(histories, blended_k=100))
     if factors is not None:
         from vitrine.plans.collaborative import factor_candidates
 
         reqs = requests.select(
             "request_id", "user_id", F.lit(100).alias("collaborative_k"), F.lit(True).alias("exclude_seen_items")
         )
-        collab = factor_candidates(inp.spark, inp.source_dir, reqs, factors[0], factors[1], inp.edges, 100)
-    pool = model_free_pool(inp, requests, collaborative_k=100, content_k=60, collaborative=collab)
+        collab = factor_candidates(reqs, factors[0], factors[1], inp.pairs, 100)
+        pool = blend(collab.unionByName(_anchor_content(inp, requests, 60)), requests)
+    else:
+        # Customers with one anchor share its pool and differ only in what is then removed.
+        pool = _for_users(keep(model_free_pool(inp, _by_anchor(requests), 100, 60)), requests)
     seen = histories.select(F.col("user_id").alias("request_id"), F.explode("seen").alias("product_id"))
     after = pool.join(seen, ["request_id", "product_id"], "left_anti")
     return requests, pool, after

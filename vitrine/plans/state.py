@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import events as ev
-from vitrine.plans.context import Inputs
+from vitrine.plans.context import Inputs, keep
+from vitrine.plans.feeds import append_new
 from vitrine.session import path_exists
+from vitrine.sources.releases import new_root
 from vitrine.sources.tables import write_table
 
 
@@ -34,8 +36,6 @@ def ingest_events(spark: SparkSession, source_dir: str, store_dir: str | None =
     inp = Inputs(spark, source_dir)
     rows = ev.ingest(inp.raw("session_events"))
     if store_dir:
-        from vitrine.plans.feeds import append_new
-
         path = os.path.join(store_dir, "session_events")
         append_new(rows, path, ["event_id"])
         invalid = ev.validate(inp.raw("session_events"), "session_events").filter(~F.col("valid"))
@@ -45,6 +45,44 @@ def ingest_events(spark: SparkSession, source_dir: str, store_dir: str | None =
     return rows
 
 
+def ingest_app_logs(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store each valid event of the session, search, like and save logs once, whatever is delivered again.
+
+    The store under ``store_dir`` keeps all columns of each log, and is extended by later deliveries. Invalid rows go to a
+    quarantine table, and ``deliveries`` records stored, repeated and invalid rows per log. Without ``store_dir`` a new
+    store is made in the shared checkpoint folder. Returns the whole store in one form for all logs.
+    """
+    store_dir, inp, stored, counts = store_dir or new_root(spark, "events"), Inputs(spark, source_dir), None, []
+    for log in ev.STORED_LOGS:
+        path = os.path.join(store_dir, log)
+        rows = keep(ev.storable(inp.raw(log), log))
+        fresh = append_new(ev.first_arrival(rows.where("valid")).drop("valid"), path, ["event_id"])
+        append_new(rows.where("not valid").drop("valid"), os.path.join(store_dir, f"{log}_invalid"), ["seq"])
+        total, valid = rows.agg(F.count("*"), F.count_if("valid")).first()
+        counts.append((log, fresh, valid - fresh, total - valid))
+        held = spark.read.schema(inp.raw(log).schema)
+        held = held.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], inp.raw(log).schema)
+
+        def own(name: str, kind: str) -> Column:
+            return (F.col(name) if name in held.columns else F.lit(None).cast(kind)).alias(name)
+
+        user = F.when(F.length("user_id") > 0, F.concat(F.lit("user:"), "user_id"))
+        part = held.select(
+            F.lit(log).alias("log"),
+            "event_id",
+            "seq",
+            F.coalesce(user, F.concat(F.lit("session:"), "session_id")).alias("actor_key"),
+            "event_timestamp",
+            own("product_id", "string"),
+            own("query_text", "string"),
+            own("is_active", "boolean"),
+        )
+        stored = part if stored is None else stored.unionByName(part)
+    report = spark.createDataFrame(counts, "log string, stored long, repeated long, invalid long")
+    write_table(report.withColumn("delivered_at", F.current_timestamp()), os.path.join(store_dir, "deliveries"), mode="append")
+    return stored
+
+
 def with_actor_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actor of every like, save and cart row: user if known, else session."""
     return ev.with_actor_key(_logs(Inputs(spark, source_dir)))

@@ -176,22 +176,36 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
+#: CSV as the exports come: a header, quotes doubled inside quotes, backslashes as they are, empty for null.
+CSV_FORMAT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "multiLine": True,
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_raw_csv(
-    spark: SparkSession, path: str, table: str, null_values: tuple[str, ...] = ()
+    spark: SparkSession, path: str, table: str, null_values: tuple[str, ...] = (), keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Raw CSV export read as text with a fixed header-checked schema.
 
     Every column stays a string (typing happens in the cleaning step, with
-    ``try_cast``), and ``null_values`` lists tokens to read as null.
+    ``try_cast``), and ``null_values`` lists tokens to read as null. Columns are found
+    by their name in the header; those in ``keep`` are read as well. Fields keep their white space and line breaks.
     """
     from pyspark.sql import functions as F
 
     cols = REQUIRED_COLUMNS[table]
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.options(**CSV_FORMAT).csv(path)
     missing = [c for c in cols if c not in df.columns]
     if missing:
         raise ValueError(f"{table}: missing required columns {sorted(missing)}")
-    out = df.select(*cols)
+    out = df.select(*keep, *cols)
     for c in cols:
         if null_values:
             out = out.withColumn(c, F.when(~F.col(c).isin(list(null_values)), F.col(c)))
