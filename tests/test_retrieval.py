@@ -63,6 +63,18 @@ def test_ivf_recall_on_clustered_vectors(spark):
     assert recall >= 0.9 and set(found) == set(truth)
 
 
+def test_approximate_search_fills_every_place(spark):
+    rng = np.random.default_rng(4)
+    items = _vectors(spark, [(f"p{i:03d}", v.tolist()) for i, v in enumerate(rng.normal(size=(90, 6)))])
+    q = items.select(F.col("product_id").alias("query_key"), "embedding", F.array("product_id").alias("exclude"))
+    exact = {(r.query_key, r.product_id) for r in knn_join(q, items, 12).collect()}
+    for lists, probe in ((None, None), (30, 1)):
+        found = ivf_knn_join(q, items, 12, lists, probe).collect()
+        assert len(found) == len({(r.query_key, r["rank"]) for r in found}) == 90 * 12
+        if probe is None:
+            assert len(exact & {(r.query_key, r.product_id) for r in found}) >= 0.95 * len(exact)
+
+
 def _products(spark):
     return spark.createDataFrame(
         [

@@ -27,12 +27,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.session import cut
+
 SCORE_DECIMALS = 9
 # Block sizes bound the memory of one matrix product (queries x items x 8 B).
 QUERY_BLOCK_ROWS = 512
 ITEM_BLOCK_ROWS = 8192
 # Bytes of items that a task holds at a time.
 ITEM_SLICE_BYTES = 64 << 20
+# Items that the approximate search looks at for each place of the top-k, at least.
+PROBED_PER_PLACE = 20
 _HITS = "query_key string, rank int, product_id string, score double"
 
 _HIT_SCHEMA = T.StructType(
@@ -230,7 +234,8 @@ def ivf_knn_join(
     """Approximate top-k: k-means inverted lists, exact scores inside probed lists.
 
     Each query scores only the items of its ``n_probe`` nearest centroids.
-    Lists larger than one block are split so no task holds an unbounded list.
+    Lists larger than one block are split so no task holds an unbounded list. A query whose lists hold fewer
+    than ``k`` items it may return is searched exactly.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -242,7 +247,8 @@ def ivf_knn_join(
     if n_items == 0 or q.limit(1).count() == 0:
         return _empty_hits(spark)
     lists = n_lists or max(1, int(round(math.sqrt(n_items))))
-    probe = min(lists, n_probe or max(1, math.ceil(lists / 4)))
+    # A quarter of the lists, and more where these would hold few items for each place of the top-k.
+    probe = min(lists, n_probe or max(1, math.ceil(lists / 4), math.ceil(lists * PROBED_PER_PLACE * k / n_items)))
     model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="features").fit(
         it.select(array_to_vector("embedding").alias("features"))
     )
@@ -273,7 +279,12 @@ def ivf_knn_join(
         .cogroup(it_l.groupBy("list_id", "i_block"))
         .applyInPandas(_block_topk(k), _HIT_SCHEMA)
     )
-    return _rank(hits, k).select("query_key", "rank", "product_id", "score")
+    ranked = cut(_rank(hits, k).select("query_key", "rank", "product_id", "score"))
+    full = ranked.where(F.col("rank") == k).select("query_key")
+    short = cut(q.join(full, "query_key", "left_anti"))
+    if short.isEmpty():
+        return ranked
+    return ranked.join(full, "query_key", "left_semi").unionByName(knn_join(short, it, k))
 
 
 def _assign_lists(centroids: np.ndarray, n: int):

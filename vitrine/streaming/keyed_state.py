@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.session import list_names
 
-PARTS = 64
+PARTS = 16
 
 
 class KeyedState:
