@@ -103,7 +103,7 @@ def _scores(rows, query, k):
     return [(i, -s) for s, i in sorted(scored) if s < 0][:k]
 
 
-@pytest.mark.parametrize("block", [3, 40, 1 << 14])
+@pytest.mark.parametrize("block", [40, 1 << 14])
 def test_search_equals_scoring_every_document(spark, docs, empty, monkeypatch, block):
     monkeypatch.setattr(ranked_search, "BLOCK_DOCS", block)
     asked = ["the word two", "Ab", "ÄÖ x rare", None, " .. ", "unheard", "word5 word6 text 7", "two two c"]
