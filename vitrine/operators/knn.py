@@ -54,12 +54,18 @@ def _stack(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series])
 
 
+def _hits(queries: list, products: list, scores: list) -> pd.DataFrame:
+    """Hits as a frame. The types are named, since a block may have none."""
+    frame = pd.DataFrame({"query_key": queries, "product_id": products, "score": scores})
+    return frame.astype({"query_key": object, "product_id": object, "score": float})
+
+
 def _block_topk(k: int):
     """Pandas function scoring one (query block, item block) pair."""
 
     def score(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if len(queries) == 0 or len(items) == 0:
-            return pd.DataFrame({"query_key": [], "product_id": [], "score": []})
+            return _hits([], [], [])
         items = items.sort_values("product_id", kind="stable").reset_index(drop=True)
         ids = items["product_id"].to_numpy()
         position = {pid: i for i, pid in enumerate(ids)}
@@ -91,7 +97,7 @@ def _block_topk(k: int):
             out_q.extend([key] * len(order))
             out_p.extend(ids[order].tolist())
             out_s.extend(s[order].tolist())
-        return pd.DataFrame({"query_key": out_q, "product_id": out_p, "score": out_s})
+        return _hits(out_q, out_p, out_s)
 
     return score
 
