@@ -73,6 +73,8 @@ class _Block:
         self.chars += chars
 
     def rows(self, block: int, buckets: int, extra: Extra | None) -> Iterator[dict]:
+        """The finished block's rows. No documents can be added afterwards."""
+        self.dictionary.default_factory = None  # it refers to the dictionary, which would outlive the block
         sizes = np.array([len(x) for x in self.codes], np.uint32)
         codes = np.concatenate(self.codes)
         uses = np.bincount(codes, minlength=len(self.dictionary))
