@@ -8,8 +8,10 @@ and those beside it that also read like text make up the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +43,13 @@ _AROUND = re.compile(
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "left_out", "doubtful", "holds", "prose", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "left_out", "doubtful", "inside", "holds", "prose", "points", "chars", "linked", "kept")
 
     def __init__(self, tag: str, parent: _Element | None, left_out: bool, doubtful: bool = False) -> None:
         self.tag, self.parent, self.left_out, self.doubtful = tag, parent, left_out, doubtful
-        self.holds, self.prose = "", 0
-        self.points, self.chars, self.linked = 0.0, 0, 0
+        self.inside = tag in _MAIN or parent is not None and parent.inside
+        self.holds, self.kept = False, False
+        self.prose, self.points, self.chars, self.linked = 0, 0.0, 0, 0
 
     def around(self) -> Iterator[_Element]:
         above = self
@@ -60,7 +63,7 @@ class _Element:
         A wrapper holds the page's main or outermost article element, an inner article with half of the ``prose`` in the
         page's paragraphs, or nearly all of that prose.
         """
-        if not self.doubtful or self.holds == "outermost":
+        if not self.doubtful or self.holds and not self.inside:
             return False
         return self.prose <= prose * (0.5 if self.holds else 0.9)
 
@@ -69,11 +72,13 @@ class _Element:
 
 
 class _Page(HTMLParser):
-    """The page's blocks of text in order, each with the element it stands in."""
+    """The page's blocks of text in order, each with the element it stands in, and all elements, outer ones first."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.at = self.root = _Element("", None, False)
+        self.elements = [self.root]
+        self.open: Counter[str] = Counter()
         self.blocks: list[tuple[_Element, str, int]] = []
         self.text: list[str] = []
         self.in_link, self.linked = False, 0
@@ -84,13 +89,20 @@ class _Page(HTMLParser):
             self.blocks.append((self.at, text, min(self.linked, len(text))))
         self.text, self.linked, self.in_link = [], 0, False
 
+    def close_to(self, element: _Element) -> None:
+        while self.at is not element:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+
     def leave(self, tags: frozenset[str] | set[str], within: frozenset[str] = frozenset()) -> None:
         """Close the nearest open element among ``tags``, unless one of ``within`` comes first."""
+        if not any(self.open[tag] for tag in tags):
+            return
         for element in self.at.around():
-            if element.tag in within or element.parent is None:
+            if element.tag in within:
                 return
             if element.tag in tags:
-                self.at = element.parent
+                self.close_to(element.parent)
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -105,21 +117,20 @@ class _Page(HTMLParser):
         self.end_block()
         if tag in _MAIN:  # no menu or page header holds the article: its end tag is missing
             while self.at.tag and (self.at.tag in ("nav", "header", "head") or self.at.parent.left_out and self.at.tag in ("ul", "li")):
-                self.at = self.at.parent
+                self.close_to(self.at.parent)
         elif tag in _BLOCKS:
-            self.leave({"p"}, _BLOCKS - {"p"})
+            if self.at.tag == "p":
+                self.close_to(self.at.parent)
             if tag in _ENDS:
                 self.leave(_ENDS[tag], frozenset(("ul", "ol", "dl", "table")))
         given = dict(attrs)
         named = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
         hidden = "hidden" in given or given.get("aria-hidden") == "true"
-        inside = any(x.tag in _MAIN for x in self.at.around())
-        out = tag in _LEFT_OUT or tag == "header" and not inside or hidden
+        out = tag in _LEFT_OUT or tag == "header" and not self.at.inside or hidden
         doubtful = tag == "form" or tag not in ("body", "html", "main") and bool(_AROUND.search(named))
-        if tag in _MAIN:
-            for above in self.at.around():
-                above.holds = above.holds or ("inner" if inside else "outermost")
         self.at = _Element(tag, self.at, self.at.left_out or out, doubtful)
+        self.elements.append(self.at)
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -142,21 +153,25 @@ def main_text(html: str) -> str:
     page.close()
     page.end_block()
     for element, text, linked in page.blocks:
+        element.chars += len(text)
+        element.linked += linked
         if element.tag == "p":
-            for above in element.around():
-                above.prose += len(text) - linked
-    prose = page.root.prose
-    blocks = [x for x in page.blocks if not any(above.surrounds(prose) for above in x[0].around())]
+            element.prose += len(text) - linked
+    for element in page.elements[:0:-1]:
+        element.parent.prose += element.prose
+        element.parent.holds |= element.holds or element.tag in _MAIN
+    for element in page.elements[1:]:
+        element.left_out |= element.parent.left_out or element.surrounds(page.root.prose)
+    for element in page.elements[:0:-1]:
+        if not element.left_out:
+            element.parent.chars += element.chars
+            element.parent.linked += element.linked
+    blocks = [block for block in page.blocks if not block[0].left_out]
     scored: dict[int, _Element] = {}
-    for element, text, linked in blocks:
-        for above in element.around():
-            above.chars += len(text)
-            above.linked += linked
+    for element, text, _ in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         holder = element.parent if element.tag == "p" or element.tag in _ENDS else element
-        for distance, above in enumerate((holder or element).around()):
-            if distance == 3:
-                break
+        for distance, above in enumerate(islice((holder or element).around(), 3)):
             above.points += points / (distance + 1)
             scored[id(above)] = above
     if not scored:
@@ -164,11 +179,13 @@ def main_text(html: str) -> str:
     best = max(scored.values(), key=_Element.score)
     best = next((x for x in best.around() if x.tag in _MAIN), best)
     least = max(best.score() / 5, 3)
-    kept = {id(best)}
-    kept.update(id(x) for x in scored.values() if x.parent is best.parent and best.parent and best.tag not in _MAIN and x.score() >= least)
-    return "\n\n".join(
-        text for element, text, _ in blocks if any(id(above) in kept for above in element.around())
-    )
+    best.kept = True
+    for beside in scored.values():
+        if best.parent and beside.parent is best.parent and (best.tag not in _MAIN or beside.tag == best.tag):
+            beside.kept |= beside.score() >= least
+    for element in page.elements[1:]:
+        element.kept |= element.parent.kept
+    return "\n\n".join(text for element, text, _ in blocks if element.kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
