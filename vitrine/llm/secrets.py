@@ -2,7 +2,8 @@
 
 Keys and tokens are drawn at random from the alphabet of their encoding; written text, names and
 numbers in series are not. Every long run of encoding characters is put through three tests against
-a uniform random source: chi-squared over the alphabet, runs above and below its middle, and serial correlation.
+a uniform random source: chi-squared over the alphabet, runs of characters of one class (small letters, capitals, others),
+and serial correlation. Names and paths have far longer runs than random strings.
 Whether a run is dismissed as structured is decided over the whole corpus, at a fixed rate of false
 dismissals among runs of like length, since short runs can only give weak evidence.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,7 @@ _ENCODINGS = tuple(
         ("A-Z2-7", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
         ("0-9a-z", "0123456789abcdefghijklmnopqrstuvwxyz"),
         ("0-9A-Za-z+/", "+/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
-        ("0-9A-Za-z_-", "-0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"),
+        ("0-9A-Za-z_-", "-_0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     )
 )
 _SPAN = "struct<kind:string,start:int,end:int,log_p:double>"
@@ -52,6 +54,18 @@ def _tail(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+@lru_cache
+def _classes(alphabet: str) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each character (0: digits and signs, 1: capitals, 2: small letters), and its bin: half of a large class."""
+    kinds = np.array([1 if c.isupper() else 2 if c.islower() else 0 for c in alphabet])
+    bins = 2 * kinds
+    for kind in range(3):
+        (own,) = np.nonzero(kinds == kind)
+        if 4 * len(own) >= len(alphabet):
+            bins[own[len(own) // 2 :]] += 1
+    return kinds, np.unique(bins, return_inverse=True)[1]
+
+
 def randomness(run: str) -> float | None:
     """Log10 probability, for a random string, of looking as structured as ``run`` (null: no encoding fits).
 
@@ -62,16 +76,19 @@ def randomness(run: str) -> float | None:
     if alphabet is None or body.isdigit() or not any(c.isdigit() for c in body):
         return None
     size, n = len(alphabet), len(body)
-    at = np.fromiter(map(alphabet.index, body), float, n)
-    bins = 6
-    counts = np.bincount((at * bins / size).astype(int), minlength=bins)
-    shares = np.diff(np.ceil(np.arange(bins + 1) * size / bins)) / size
-    chi = float(((counts - n * shares) ** 2 / (n * shares)).sum()) / (bins - 1)
-    spread = 2 / (9 * (bins - 1))
+    at = np.fromiter(map(alphabet.index, body), int, n)
+    kinds, bins = _classes(alphabet)
+    expected = np.bincount(bins) * n / size
+    freedom = len(expected) - 1
+    chi = float(((np.bincount(bins[at], minlength=len(expected)) - expected) ** 2 / expected).sum()) / freedom
+    spread = 2 / (9 * freedom)
     uniform = 0.5 * math.erfc((chi ** (1 / 3) - (1 - spread)) / math.sqrt(2 * spread))
-    high = at >= size / 2
-    changes = int((high[1:] != high[:-1]).sum())
-    runs = _tail((changes - (n - 1) / 2) / (math.sqrt(n - 1) / 2))
+    # Neighbours are of one class with the sum of the squared shares as probability.
+    shares = np.bincount(kinds) / size
+    same, thrice = float((shares**2).sum()), float((shares**3).sum())
+    repeats = int((kinds[at[1:]] == kinds[at[:-1]]).sum())
+    variance = (n - 1) * same * (1 - same) + 2 * (n - 2) * (thrice - same * same)
+    runs = _tail((repeats - (n - 1) * same) / math.sqrt(variance))
     centred = (at - (size - 1) / 2) / math.sqrt((size * size - 1) / 12)
     serial = _tail(float((centred[1:] * centred[:-1]).sum()) / math.sqrt(n - 1))
     # Fisher's sum of three log probabilities is chi-squared with six degrees of freedom.
