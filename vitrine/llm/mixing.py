@@ -21,6 +21,11 @@ from vitrine.llm.storage import read, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANGES = 256
+#: What a target leaves open is settled from the documents around the end of each size class's share. On both sides, they hold
+#: the words of this many of the class's largest documents.
+OFFERED = 2
+#: How finely sums of offered documents are told apart.
+GRAIN = 200
 
 
 def source_targets(
@@ -57,8 +62,8 @@ def source_targets(
     )
 
 
-def running_start(rows: DataFrame, key: str, levels: list[str], order: list[str], size: str = "size") -> DataFrame:
-    """Add ``start``: the sum of column ``size`` over the rows of the same ``key`` that come before.
+def running_start(rows: DataFrame, key: str, levels: list[str], order: list[str]) -> DataFrame:
+    """Add ``start``: the sum of ``size`` over the rows of the same ``key`` that come before.
 
     Rows are ordered by ``levels`` and then ``order``. Each level splits its parent's rows into at
     most a few hundred ranges; only the last window touches the rows themselves.
@@ -67,7 +72,7 @@ def running_start(rows: DataFrame, key: str, levels: list[str], order: list[str]
     for depth in range(1, len(levels) + 1):
         path = [key, *levels[:depth]]
         window = Window.partitionBy(*path[:-1]).orderBy(path[-1])
-        totals = rows.groupBy(*path).agg(F.sum(size).alias("total"))
+        totals = rows.groupBy(*path).agg(F.sum("size").alias("total"))
         part = totals.select(
             *path,
             F.coalesce(
@@ -81,7 +86,7 @@ def running_start(rows: DataFrame, key: str, levels: list[str], order: list[str]
         offsets = part
     path = [key, *levels]
     leaf = Window.partitionBy(*path).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = rows.withColumn("inside", F.coalesce(F.sum(size).over(leaf), F.lit(0)))
+    inside = rows.withColumn("inside", F.coalesce(F.sum("size").over(leaf), F.lit(0)))
     return inside.join(offsets, path).withColumn("start", F.col("inside") + F.col("offset")).drop("inside", "offset")
 
 
@@ -91,6 +96,36 @@ def _range_of(byte: int) -> Column:
     return shifted.bitwiseAND(F.lit(RANGES - 1)).cast("int")
 
 
+def _nearest_choice(offers: Column, remainder: Column) -> Column:
+    """Those of ``offers`` whose sizes add up to nearly ``remainder``, be it above or below.
+
+    Offer by offer, the sums that can be reached are listed. Of sums that lie within ``1 / GRAIN`` of the remainder, one
+    is kept, so the list stays short.
+    """
+    grain = F.greatest(remainder / GRAIN, F.lit(1.0))
+    nothing = F.struct(remainder.alias("left"), F.filter(offers, lambda _: F.lit(False)).alias("added"))
+
+    def thinned(sums: Column) -> Column:
+        def is_first(one: Column, at: Column) -> Column:
+            return (at == 0) | (F.floor(one["left"] / grain) != F.floor(F.get(sums, at - 1)["left"] / grain))
+
+        return F.filter(sums, is_first)
+
+    def step(sums: Column, offer: Column) -> Column:
+        open_sums = F.filter(sums, lambda one: (one["left"] > 0) & (one["left"] - offer["size"] > -remainder))
+        further = F.transform(
+            open_sums,
+            lambda one: F.struct((one["left"] - offer["size"]).alias("left"), F.array_append(one["added"], offer).alias("added")),
+        )
+        # A list of one element gives the sorted sums a name, so that they are sorted once.
+        return F.get(F.transform(F.array(F.sort_array(F.concat(sums, further))), thinned), F.lit(0))
+
+    def nearest(sums: Column) -> Column:
+        return F.array_min(F.transform(sums, lambda one: F.struct(F.abs(one["left"]), one["added"].alias("added"))))["added"]
+
+    return F.aggregate(offers, F.array(nothing), step, nearest)
+
+
 def mix_plan(
     docs: DataFrame,
     weights: tuple[float, ...] = (5.0, 2.0, 1.0),
@@ -106,9 +141,9 @@ def mix_plan(
 
     A source gives its whole content as often as its target allows. For the rest of the target, documents
     of every size class (1, 2-3, 4-7 ... words) are drawn by hash, the same share of each class, so that
-    short and long texts are equally likely to be taken. Since documents are taken whole, this leaves a remainder of
-    less than one document for each class. The next document of each class that fits is added, largest class first,
-    and the smallest documents not yet drawn fill what is still left, to within half a document. Those without words have nothing to give and no position. Null sources form a source
+    short and long texts are equally likely to be taken. The few documents around the end of each class's share
+    are offered for what is then still open, and a choice among them that ends near the target is taken, be it above
+    or below. Documents without words have nothing to give and no position. Null sources form a source
     of their own. Every order rests on hashes of the document's id, source and text, so reruns agree. A column ``_row`` of
     ``docs`` is passed on.
     ``ramp`` tilts the schedules: sources in odd places come more often late in training, the others early.
@@ -148,7 +183,8 @@ def mix_plan(
     of_class = F.struct("key", "size_class")
     classes = levels.groupBy(of_class.alias("of_class")).agg(F.sum("size").alias("class_size"))
     quota = rest / words * F.col("class_size")
-    drawn = F.col("start") + F.col("size") <= quota
+    margin = OFFERED * F.pow(F.lit(2.0), "size_class")
+    drawn = F.col("start") + F.col("size") <= quota - margin
     drawn_by_class = stored(
         running_start(levels.withColumn("of_class", of_class), "of_class", ["range"], ["hash", "doc_id"])
         .join(classes, "of_class")
@@ -156,32 +192,26 @@ def mix_plan(
         .select(
             *levels.columns,
             drawn.alias("drawn"),
-            (~drawn & (F.col("start") <= quota) & (F.col("size") > 0)).alias("next"),
+            # Names a document within its source: those with words start at different places of their class.
+            F.when(~drawn & (F.col("start") <= quota + margin) & (F.col("size") > 0), F.struct("size", "size_class", "start")).alias("offer"),
         )
     )
-
-    def add(state: Column, document: Column) -> Column:
-        """Take the next document of a class if the remainder has room for it."""
-        remainder, added = state["remainder"] - document["size"], F.array_append(state["added"], document["size_class"])
-        return F.when(remainder >= 0, F.struct(remainder.alias("remainder"), added.alias("added"))).otherwise(state)
-
-    # A source has at most one next document for each size class.
-    following = F.sort_array(F.collect_list(F.when(F.col("next"), F.struct("size_class", "size"))), asc=False)
+    # At most ten offers for each size class of a source.
     given = drawn_by_class.groupBy("key").agg(
-        F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0)).alias("given"), following.alias("following")
+        F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0)).alias("given"),
+        F.sort_array(F.collect_list("offer"), asc=False).alias("offers"),
+    )
+    settled = stored(
+        given.join(targets, "key").select("key", _nearest_choice(F.col("offers"), rest - F.col("given")).alias("added"))
     )
-    start = F.struct((rest - F.col("given")).alias("remainder"), F.array().cast("array<int>").alias("added"))
-    state = F.aggregate("following", start, add).alias("state")
-    settled = stored(given.join(targets, "key").select("key", state).select("key", "state.*"))
-    taken = F.col("drawn") | F.col("next") & F.array_contains("added", F.col("size_class"))
-    open_sizes = drawn_by_class.join(settled, "key").withColumn("not_drawn", F.when(taken, 0).otherwise(F.col("size")))
-    by_size = running_start(open_sizes, "key", ["size_class", "range"], ["hash", "doc_id"], "not_drawn")
+    taken = F.col("drawn") | F.coalesce(F.array_contains("added", F.col("offer")), F.lit(False))
     in_order = running_start(
-        by_size.withColumnRenamed("start", "smaller"), "key", ["range", "finer_range"], ["hash", "doc_id"]
+        drawn_by_class.join(settled, "key").select(*levels.columns, taken.alias("taken")),
+        "key",
+        ["range", "finer_range"],
+        ["hash", "doc_id"],
     ).join(targets, "key")
-    fills = F.col("smaller") + F.col("size") / 2 <= F.col("remainder")
-    extra = ((F.col("not_drawn") == 0) | fills).cast("long")
-    copies = F.when(F.col("size") > 0, rounds + extra).otherwise(F.lit(0)).cast("int")
+    copies = F.when(F.col("size") > 0, rounds + F.col("taken").cast("long")).otherwise(F.lit(0)).cast("int")
     place = F.col("start") / words
 
     def time(turn: Column) -> Column:
