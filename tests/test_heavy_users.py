@@ -28,3 +28,25 @@ def test_heavy_users_likes_do_not_multiply_by_their_requests(spark, monkeypatch)
         row = found[f"r{n}"]
         assert row.liked == [f"p{k:02}" for k in reversed(range(60))]
         assert row.saved == [f"p{k:02}" for k in reversed(range(7))] and row.session_signal_count == 67
+
+
+def test_event_store_is_read_before_the_results_not_for_each_of_them(spark):
+    start, rows_read = datetime(2020, 9, 1), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    event = dict(session_id="s", event_timestamp=start, event_type="product_view", source_surface="home_feed", source="app")
+    events = spark.createDataFrame([event | {"seq": n, "event_id": f"e{n}", "product_id": "p"} for n in range(9)], SCHEMAS["session_events"])
+    none = [spark.createDataFrame([], SCHEMAS[log]) for log in ("like_events", "save_events")]
+    context = spark.createDataFrame(
+        [("r", "s", "u", start, 5)],
+        "request_id string, session_id string, user_id string, created_at timestamp, max_recent_events int",
+    )
+    behaviour, summary = rq.hydrate(context, events.mapInArrow(counted, events.schema), *none)
+    before = rows_read.value
+    assert before > 0 and behaviour.count() == 5
+    assert summary.first().event_ids == ["e8", "e7", "e6", "e5", "e4"]
+    assert rows_read.value == before

@@ -1,5 +1,7 @@
 """Outputs that long jobs write between their stages."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from vitrine.session import checkpoint_root, cut, cut_through, list_names
@@ -20,3 +22,19 @@ def test_stage_outputs_are_computed_once_and_only_the_last_stays(spark):
     last = cut_through(table, *[lambda df: df.withColumn("id", F.col("id") + 1)] * 3)
     assert len(set(list_names(spark, folder)) - before) == 1
     assert sorted(r.id for r in last.collect()) == list(range(3, 13))
+
+
+def test_a_written_stage_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {blocks.apply(n).getName() for n in range(blocks.size()) if blocks.apply(n).getName().startswith("shuffle_")}
+
+    before = shuffle_files()
+    table = cut(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+    # Spark deletes the files in the background.
+    for _ in range(100):
+        if not shuffle_files() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert sorted(r.key for r in table.collect()) == list(range(7))
