@@ -101,6 +101,29 @@ def test_diversity_reorders_repeated_types(spark):
     assert ranked[2]["type_repeat_count"] == 1 and ranked[2]["group_repeat_count"] == 1
 
 
+def test_ranked_items_carry_their_scores_without_another_shuffle(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    pool = _pool(spark, [("r", "p1", 1.10, 1.0), ("r", "p2", 1.05, 0.9)])
+    pool = pool.withColumn("norm_search", F.when(F.col("product_id") == "p1", F.col("norm_search")))
+    products = spark.createDataFrame([], "product_id string, product_type_name string, product_group_name string")
+    feats = rerank_features(pool, _context(spark, ["r"]), _strategy(spark, "r", "default"))
+    ranked = diversify(feats, products)
+    rows = {r["product_id"]: r for r in ranked.collect()}
+    assert rows["p1"]["sources"] == ["search"] and rows["p2"]["sources"] == []
+    assert rows["p1"]["norm_search"] == 1.0 and rows["p2"]["norm_search"] is None and rows["p1"]["norm_content"] is None
+    cands = spark.createDataFrame(
+        [("r", "search", 1, "p1", 1.0)],
+        "request_id string, source string, source_rank int, product_id string, raw_score double",
+    )
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = blend(cands, _context(spark, ["r"]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # One for the candidates and one for the requests' settings.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_unknown_strategy_falls_back(spark):
     row = _strategy(spark, "r", " trending ").first()
     assert row["strategy"] == "default" and row["used_fallback"]
