@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators import ranking
 from vitrine.operators.evaluation import ranking_metrics
 from vitrine.operators.explain import primary_reason, source_attribution, supporting_reasons
 from vitrine.operators.ranking import (
@@ -124,6 +125,42 @@ def test_ranked_items_carry_their_scores_without_another_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_pools_are_reranked_where_they_were_blended(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BATCH_ITEMS", 3)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    ids = [f"r{n}" for n in range(9)]
+    cands = spark.createDataFrame(
+        [(r, "search", k + 1, f"p{k}", 9.0 - k) for n, r in enumerate(ids) for k in range(n)],
+        "request_id string, source string, source_rank int, product_id string, raw_score double",
+    )
+    products = spark.createDataFrame([], "product_id string, product_type_name string, product_group_name string")
+    strategy = resolve_strategy(
+        spark.createDataFrame([(r, "default", 5) for r in ids], "request_id string, ranking_strategy string, reranked_k int")
+    )
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        context = _context(spark, ids, query_text="black top")
+        feats = rerank_features(blend(cands, context), context, strategy).join(context.select("request_id", "query_text"), "request_id")
+        ranked = diversify(feats, F.broadcast(products), context_columns=["query_text"])
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        rows = ranked.orderBy("request_id", "position").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # One shuffle for the candidates and one for each table of requests joined to them.
+    assert plan.count("Exchange hashpartitioning") == 5
+    assert [(r.request_id, r.position, r.product_id) for r in rows] == [
+        (r, k + 1, f"p{k}") for n, r in enumerate(ids) for k in range(min(n, 5))
+    ]
+    assert all(r.pool_size == int(r.request_id[1:]) and r.query_text == "black top" for r in rows)
+
+
 def test_unknown_strategy_falls_back(spark):
     row = _strategy(spark, "r", " trending ").first()
     assert row["strategy"] == "default" and row["used_fallback"]

@@ -125,6 +125,10 @@ def test_collaborative_matrix_fixture(spark):
     assert e[("u2", "p3")]["product_index"] == 2
     pop = co.popular_products(edges, 100).orderBy("rank").collect()
     assert [(r["product_id"], r["popularity"]) for r in pop] == [("p2", 4.0), ("p1", 2.0), ("p3", 2.0)]
+    # Popularity needs no edges.
+    direct = co.popular_products(co.purchase_strengths(train, F.broadcast(products)), 100)
+    assert direct.orderBy("rank").collect() == pop
+    assert direct._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
 def _session_fixture(spark, events):
