@@ -4,7 +4,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpoint_root, cut, cut_through, list_names
+from vitrine.session import checkpoint_root, cut, cut_through, held_meanwhile, list_names
 
 
 def test_stage_outputs_are_computed_once_and_only_the_last_stays(spark):
@@ -38,3 +38,12 @@ def test_a_written_stage_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert sorted(r.key for r in table.collect()) == list(range(7))
+
+
+def test_a_table_held_for_some_steps_is_deleted_after_them(spark):
+    folder = f"{checkpoint_root(spark)}/stages"
+    before = set(list_names(spark, folder))
+    with held_meanwhile(spark.range(5).distinct()) as table:
+        assert len(set(list_names(spark, folder)) - before) == 1
+        total = cut(table.agg(F.sum("id").alias("total")))
+    assert len(set(list_names(spark, folder)) - before) == 1 and total.first().total == 10
