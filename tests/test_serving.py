@@ -37,6 +37,28 @@ def test_exact_search_equals_brute_force_over_blocks_and_slices(spark, monkeypat
         assert {(r.query_key, r["rank"], r.product_id, r.score + 0.0) for r in found} == expected
 
 
+def test_approximate_search_deals_the_queries_of_a_list_to_groups(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    items = spark.createDataFrame(
+        [(f"p{n:03d}", row) for n, row in enumerate(draw.normal(size=(400, 4)).tolist())], "product_id string, embedding array<double>"
+    )
+    queries = items.withColumnRenamed("product_id", "query_key")
+    score, largest = knn._block_topk(5), 120
+
+    def bounded(k):
+        def run(asked, held):
+            assert len(asked) <= largest
+            return score(asked, held)
+
+        return run
+
+    monkeypatch.setattr(knn, "_block_topk", bounded)
+    monkeypatch.setattr(knn, "QUERY_GROUP_ROWS", 50)
+    found = knn.ivf_knn_join(queries, items, 5, n_lists=2, n_probe=2).collect()
+    exact = knn.knn_join(queries, items, 5).collect()
+    assert len(found) == 2000 and {tuple(r) for r in found} == {tuple(r) for r in exact}
+
+
 @pytest.fixture(scope="module")
 def served(spark, small_dir):
     root = artifacts.release_factors(spark, small_dir, iterations=3)
