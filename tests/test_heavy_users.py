@@ -50,3 +50,20 @@ def test_event_store_is_read_before_the_results_not_for_each_of_them(spark):
     assert before > 0 and behaviour.count() == 5
     assert summary.first().event_ids == ["e8", "e7", "e6", "e5", "e4"]
     assert rows_read.value == before
+
+
+def test_only_repeated_events_are_compared(spark):
+    start = datetime(2020, 9, 1)
+    event = dict(session_id="s", event_timestamp=start, event_type="product_view", source_surface="home_feed", source="app")
+    sent = [(1, "e1", "a"), (2, "e2", "b"), (3, "e1", "c"), (4, "e3", "d"), (5, "e3", "d"), (6, None, "x")]
+    events = spark.createDataFrame(
+        [event | {"seq": seq, "event_id": name, "product_id": product} for seq, name, product in sent], SCHEMAS["session_events"]
+    )
+    with rq.event_store(events) as store:
+        assert sorted((r.seq, r.event_id, r.product_id) for r in store.collect()) == [(1, "e1", "a"), (2, "e2", "b"), (4, "e3", "d")]
+        assert sorted(store.collect()) == sorted(rq.stored_events(events).collect())
+        # Events that arrived once reach the result without a shuffle.
+        plan = store._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert plan.count("hashpartitioning") == 1 and "LeftAnti" in plan
+    with rq.event_store(events, with_ids=False) as store:
+        assert sorted((r.seq, r.event_id) for r in store.collect()) == [(1, None), (2, None), (4, None)]
