@@ -131,6 +131,24 @@ def test_collaborative_matrix_fixture(spark):
     assert direct._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_matrix_ids_come_from_purchases_without_grouping_them(spark, monkeypatch):
+    rows = [("u1", "p1"), ("u1", "p1"), ("u2", "p2"), ("u3", "p9"), (None, "p1"), ("u4", None)]
+    train = spark.createDataFrame(rows, "user_id string, product_id string").withColumn("interaction_strength", F.lit(1.0))
+    products = F.broadcast(spark.createDataFrame([("p1",), ("p2",), ("p3",)], "product_id string"))
+    plans, number = [], co.dense_index
+
+    def noted(ids, *names):
+        plans.append(ids._jdf.queryExecution().executedPlan().toString())
+        return number(ids, *names)
+
+    monkeypatch.setattr(co, "dense_index", noted)
+    found = co.interaction_matrix(train, products).orderBy("user_id").collect()
+    assert [tuple(r) for r in found] == [("u1", "p1", 2.0, 2, 0, 0), ("u2", "p2", 1.0, 1, 1, 1)]
+    assert len(plans) == 2 and not any("hashpartitioning" in plan for plan in plans)
+    buyers = co.known_purchases(train, products).select("user_id").distinct()
+    assert {r.user_id for r in buyers.collect()} == {r.user_id for r in found}
+
+
 def _session_fixture(spark, events):
     items = _vectors(spark, [("p1", [1.0, 0.0]), ("p2", [0.98, 0.02]), ("p3", [0.0, 1.0])])
     ctx = spark.createDataFrame(
